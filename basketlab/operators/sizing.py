@@ -1,0 +1,24 @@
+"""Size checks for broadcast joins.
+
+A side is broadcast only after its row count is measured below a bound;
+otherwise the join stays a shuffle join, which works at any size.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count broadcast to every executor by the operators here.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def is_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``limit`` rows (counts at most limit + 1 rows)."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``big`` to ``small``, broadcasting ``small`` only when measured small."""
+    right = F.broadcast(small) if is_small(small, limit) else small
+    return big.join(right, on, how)
