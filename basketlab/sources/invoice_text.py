@@ -59,40 +59,37 @@ def parse_invoice_text(
         (F.col("line") != "") & (F.col("line") != INVOICE_TEXT_HEADER)
     )
     raw = F.regexp_extract_all(F.col("line"), F.lit(_FIELD_AT), 1)
-    fields = F.when(F.col("line").rlike(_RECORD), raw)
-    staged = staged.withColumn("fields", fields)
-
-    def field(i: int) -> Column:
-        return F.get(F.col("fields"), i)
-
+    staged = staged.select("value", F.when(F.col("line").rlike(_RECORD), raw).alias("fields"))
     # Fields are unquoted before the numeric checks, so "12" reads as 12.
-    cells = [_unquote(field(i)).alias(f"_t{i}") for i in range(len(FIELD_COLUMNS))]
-    staged = staged.select("value", "fields", *cells)
+    staged = staged.select("value", "fields", F.transform("fields", _unquote).alias("cells"))
 
-    qty = F.col("_t3")
-    cust = F.col("_t6")
-    qty_ok = (qty == "") | (qty.rlike(_WHOLE_NUMBER) & F.expr("try_cast(_t3 AS INT)").isNotNull())
-    cust_ok = (cust == "") | (cust.rlike(_WHOLE_NUMBER) & F.expr("try_cast(_t6 AS BIGINT)").isNotNull())
+    def cell(i: int) -> Column:
+        return F.get(F.col("cells"), i)
+
+    qty, cust = cell(3), cell(6)
+    qty_ok = (qty == "") | (qty.rlike(_WHOLE_NUMBER) & qty.try_cast("int").isNotNull())
+    cust_ok = (cust == "") | (cust.rlike(_WHOLE_NUMBER) & cust.try_cast("bigint").isNotNull())
     reason = (
         F.when(F.col("fields").isNull(), F.lit("bad_quoting"))
         .when(F.size("fields") != len(FIELD_COLUMNS), F.lit("field_count"))
         .when(~qty_ok, F.lit("bad_quantity"))
         .when(~cust_ok, F.lit("bad_customer_id"))
     )
-    staged = staged.withColumn("reason", reason)
-
     out_cols = []
     for i, (name, typ) in enumerate(FIELD_COLUMNS):
-        t = F.col(f"_t{i}")
-        if name == "description" and not empty_description_as_null:
-            v = t
-        else:
-            v = F.when(t != "", t)
+        t = cell(i)
+        v = t if (name == "description" and not empty_description_as_null) else F.when(t != "", t)
         if typ != "string":
-            v = v.cast(typ)
+            # Rejected lines are parsed too; their bad numbers must not fail the job.
+            v = v.try_cast(typ)
         out_cols.append(v.alias(name))
-    rows = staged.filter(F.col("reason").isNull()).select(*out_cols)
-    rejects = staged.filter(F.col("reason").isNotNull()).select("value", "reason")
+    parsed = staged.select("value", reason.alias("reason"), *out_cols)
+    # A one-row generator per line keeps the filters below from being pushed
+    # into the parse, so each line is matched once rather than once per use.
+    parsed = parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
+    names = [n for n, _ in FIELD_COLUMNS]
+    rows = parsed.where(F.col("reason").isNull()).select(*names)
+    rejects = parsed.where(F.col("reason").isNotNull()).select("value", "reason")
     return rows, rejects
 
 
