@@ -23,7 +23,7 @@ def split_items(c, sep: str = " ") -> Column:
     """
     trimmed = F.regexp_replace(_col(c), _OUTER_BLANKS, "")
     tokens = F.split(trimmed, re.escape(sep))
-    return F.array_sort(F.array_distinct(F.array_remove(tokens, "")))
+    return F.sort_array(F.array_distinct(F.array_remove(tokens, "")))
 
 
 def items_to_text(c, sep: str = ",") -> Column:

@@ -4,9 +4,11 @@ Each level keeps the occurrences ``(basket, itemset, tail)`` of frequent
 k-itemsets, where ``tail`` holds the basket's frequent items that sort after
 the itemset's last item.  Level k+1 extends every occurrence by one tail
 item, counts the extensions per itemset (combined on the map side before the
-shuffle) and keeps the occurrences of the frequent ones.  Baskets are never
-crossed with candidate lists, the occurrences are checkpointed at every level
-to cut the lineage, and mining stops at the first empty level.
+shuffle, so an itemset held by a third of all baskets still ships one
+partial count per task) and keeps the occurrences of the frequent ones.
+Baskets are never crossed with candidate lists, and mining stops at the
+first empty level.  Levels are persisted; every few levels the occurrences
+are checkpointed to the shared folder to cut the lineage.
 
 Supports can be tested two ways: ``"count"`` keeps freq >= ceil(s * N) and
 ``"fraction"`` keeps freq / N >= s, both in double precision.  With a
@@ -24,6 +26,8 @@ from basketlab.session import checkpoint
 
 # Largest itemset split into rules: masks are 64-bit integers.
 MAX_RULE_ITEMSET = 62
+# Occurrences are checkpointed every this many levels.
+CHECKPOINT_EVERY = 4
 
 
 def _frequent(counts: DataFrame, thresholds: DataFrame, keys: list[str], min_support: float, threshold: str) -> DataFrame:
@@ -45,18 +49,26 @@ def frequent_itemsets_apriori(
     group_col: str | None = None,
     threshold: str = "count",
     max_len: int | None = None,
+    basket_col: str | None = None,
 ) -> DataFrame:
     """Frequent itemsets ``([group], items, freq, n)`` of a basket table, level by level.
 
-    ``items_col`` must hold each basket's distinct items (NULL-free);
-    every row is one basket and counts toward N (``n``) of its group.
+    ``items_col`` must hold each basket's distinct items (NULL-free); every
+    row is one basket and counts toward N (``n``) of its group.
+    ``basket_col`` names a key that is unique per basket (within a group);
+    without one, baskets are numbered and checkpointed so the numbers stay
+    fixed if a task is re-run.
     """
     g = [group_col] if group_col else []
-    tagged = checkpoint(
-        baskets.select(*g, F.col(items_col).alias("_items")).withColumn("_bid", F.monotonically_increasing_id())
-    )
+    if basket_col:
+        tagged = baskets.select(*g, F.col(basket_col).alias("_bid"), F.col(items_col).alias("_items")).persist()
+    else:
+        tagged = checkpoint(
+            baskets.select(*g, F.col(items_col).alias("_items")).withColumn("_bid", F.monotonically_increasing_id())
+        )
     if g:
-        thresholds = tagged.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"))
+        thresholds = tagged.groupBy(*g).agg(F.count(F.lit(1)).alias("_n")).persist()
+        thresholds.count()
     else:
         thresholds = tagged.agg(F.count(F.lit(1)).alias("_n"))
 
@@ -65,21 +77,27 @@ def frequent_itemsets_apriori(
     level1 = _frequent(counts1, thresholds, g, min_support, threshold).select(
         *g, F.array("_item").alias("items"), "freq", "_n"
     )
-    level1 = checkpoint(level1)
+    level1 = level1.persist()
+    n_level = level1.count()
     results = [level1]
-    if max_len == 1 or level1.isEmpty():
+    if max_len == 1 or n_level == 0:
+        tagged.unpersist()
         return _union(results, g)
 
     frequent_items = level1.select(*g, F.col("items")[0].alias("_item"))
-    kept = join_small(members, frequent_items, g + ["_item"], "left_semi")
-    fbaskets = kept.groupBy("_bid", *g).agg(F.array_sort(F.collect_list("_item")).alias("_fitems"))
-    occ = fbaskets.select("_bid", *g, F.posexplode("_fitems").alias("_pos", "_item"), "_fitems").select(
+    kept = join_small(members, frequent_items, g + ["_item"], "left_semi", known_rows=n_level)
+    fbaskets = kept.groupBy("_bid", *g).agg(F.sort_array(F.collect_list("_item")).alias("_fitems"))
+    occ = fbaskets.where(F.size("_fitems") >= 2).select(
+        "_bid", *g, F.posexplode("_fitems").alias("_pos", "_item"), "_fitems"
+    ).select(
         "_bid",
         *g,
         F.array("_item").alias("_set"),
         F.slice("_fitems", F.col("_pos") + 2, F.size("_fitems")).alias("_tail"),
     ).where(F.size("_tail") > 0)
-    occ = checkpoint(occ)
+    # Persisted lazily: the next level's count fills the cache.
+    occ = occ.persist()
+    previous = tagged
 
     k = 1
     while max_len is None or k < max_len:
@@ -90,17 +108,25 @@ def frequent_itemsets_apriori(
             F.slice("_tail", F.col("_pos") + 2, F.size("_tail")).alias("_tail"),
         )
         counts = ext.groupBy(*g, "_set").agg(F.count(F.lit(1)).alias("freq"))
-        level = checkpoint(
-            _frequent(counts, thresholds, g, min_support, threshold).select(*g, F.col("_set").alias("items"), "freq", "_n")
-        )
-        if level.isEmpty():
+        level = _frequent(counts, thresholds, g, min_support, threshold).select(
+            *g, F.col("_set").alias("items"), "freq", "_n"
+        ).persist()
+        n_level = level.count()
+        previous.unpersist()
+        if n_level == 0:
+            level.unpersist()
             break
         results.append(level)
         k += 1
-        keys = level.select(*g, F.col("items").alias("_set"))
-        occ = checkpoint(join_small(ext.where(F.size("_tail") > 0), keys, g + ["_set"], "left_semi"))
-        if occ.isEmpty():
+        if max_len is not None and k >= max_len:
             break
+        keys = level.select(*g, F.col("items").alias("_set"))
+        nxt = join_small(ext.where(F.size("_tail") > 0), keys, g + ["_set"], "left_semi", known_rows=n_level)
+        nxt = checkpoint(nxt) if k % CHECKPOINT_EVERY == 0 else nxt.persist()
+        previous, occ = occ, nxt
+    occ.unpersist()
+    if g:
+        thresholds.unpersist()
     return _union(results, g)
 
 
@@ -157,9 +183,9 @@ def rules_from_itemsets(sets: DataFrame, min_confidence: float, min_lift: float
 
 
 def apriori_rules(baskets: DataFrame, min_support: float, min_confidence: float, min_lift: float | None = None,
-                  min_length: int = 2, items_col: str = "items") -> DataFrame:
+                  min_length: int = 2, items_col: str = "items", basket_col: str | None = None) -> DataFrame:
     """Apriori itemsets with support fraction >= ``min_support``, then every qualifying rule."""
-    sets = frequent_itemsets_apriori(baskets, min_support, items_col, threshold="fraction")
+    sets = frequent_itemsets_apriori(baskets, min_support, items_col, threshold="fraction", basket_col=basket_col)
     return rules_from_itemsets(sets, min_confidence, min_lift, min_length)
 
 

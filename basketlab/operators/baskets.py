@@ -24,11 +24,13 @@ def build_baskets(
     """One row per basket with its distinct non-NULL items sorted by code point.
 
     A basket whose lines all lack the item keeps an empty array, so it still
-    counts toward the number of baskets.  ``collect_set`` is combined on the
-    map side, so repeated lines are removed before the shuffle.
+    counts toward the number of baskets.  Lines are hash-partitioned by
+    basket first and each basket is assembled in one pass on the reduce
+    side: repeated lines are rare, so a map-side partial set per basket
+    would cost more than it saves.
     """
     keys = (group_cols or []) + [basket_col]
-    return lines.groupBy(*keys).agg(F.array_sort(F.collect_set(item_col)).alias(out_col))
+    return lines.repartition(*keys).groupBy(*keys).agg(F.sort_array(F.collect_set(item_col)).alias(out_col))
 
 
 def support_threshold(lines: DataFrame, basket_col: str = "invoice_no", item_col: str = "stock_code",
@@ -72,6 +74,6 @@ def one_hot_baskets(lines: DataFrame, basket_col: str = "invoice_no", item_col:
     members = lines.select(basket_col, F.col(item_col).alias("item")).distinct()
     flagged = join_small(members, vocab, "item", "left")
     per_basket = flagged.groupBy(basket_col).agg(
-        F.array_sort(F.collect_list("index")).alias("indices")
+        F.sort_array(F.collect_list("index")).alias("indices")
     )
     return per_basket.select(basket_col, size.scalar().alias("size"), "indices")

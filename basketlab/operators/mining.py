@@ -1,11 +1,13 @@
 """Frequent itemsets, association rules and recommendations.
 
-Frequent itemsets come from Spark's parallel FP-Growth
-(``pyspark.ml.fpm.FPGrowth``, after Li et al., RecSys 2008): item counts are
-combined on the map side, then each executor mines the conditional
-transactions of one group of items.  N counts every basket, empty ones
-included, and an itemset is frequent when its basket count reaches
-ceil(min_support * N), computed in double precision.
+Frequent itemsets are counted level by level with relational joins and
+aggregations (:mod:`basketlab.operators.apriori`), or, on request, by
+Spark's parallel FP-Growth (``pyspark.ml.fpm.FPGrowth``, after Li et al.,
+RecSys 2008).  FP-Growth sends all conditional transactions of an item group
+to one task, so an item held by a large share of baskets concentrates work;
+the level-wise counts are combined on the map side and do not.  N counts
+every basket, empty ones included, and an itemset is frequent when its
+basket count reaches ceil(min_support * N), computed in double precision.
 
 Recommendations are a join, not a broadcast of the whole rule set: each rule
 is keyed on one antecedent item and meets the baskets holding that item.
@@ -17,7 +19,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlab.operators.sizing import BROADCAST_ROW_LIMIT, is_small
+from basketlab.operators.apriori import frequent_itemsets_apriori
+from basketlab.operators.sizing import BROADCAST_ROW_LIMIT, is_small, join_small
 
 
 def _num_partitions(baskets: DataFrame, num_partitions: int | None) -> int:
@@ -39,29 +42,65 @@ def fit_fpgrowth(baskets: DataFrame, min_support: float, min_confidence: float =
 
 
 def frequent_itemsets(baskets: DataFrame, min_support: float, items_col: str = "items",
-                      num_partitions: int | None = None) -> DataFrame:
-    """Every frequent itemset, single items included, as ``(items, freq)``; items sorted."""
-    model = fit_fpgrowth(baskets, min_support, items_col=items_col, num_partitions=num_partitions)
-    return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint"))
+                      num_partitions: int | None = None, basket_col: str | None = None,
+                      method: str = "levelwise") -> DataFrame:
+    """Every frequent itemset, single items included, as ``(items, freq)``; items sorted.
+
+    ``method="levelwise"`` counts itemsets level by level with map-side
+    combined aggregations (see :mod:`basketlab.operators.apriori`), which
+    copes with items held by a large share of baskets; ``"fpgrowth"`` uses
+    Spark's parallel FP-Growth.  Both return the same rows.
+    """
+    if method == "fpgrowth":
+        model = fit_fpgrowth(baskets, min_support, items_col=items_col, num_partitions=num_partitions)
+        return model.freqItemsets.select(F.sort_array("items").alias("items"), F.col("freq").cast("bigint"))
+    if method != "levelwise":
+        raise ValueError(f"method must be 'levelwise' or 'fpgrowth', not {method!r}")
+    sets = frequent_itemsets_apriori(baskets, min_support, items_col, threshold="count", basket_col=basket_col)
+    return sets.select("items", "freq")
+
+
+def single_consequent_rules(sets: DataFrame, min_confidence: float) -> DataFrame:
+    """Rules X -> {y} from itemsets ``(items, freq, n)``; every subset of an itemset is present.
+
+    confidence = freq(X+y)/freq(X), lift = confidence / (freq(y)/N),
+    support = freq(X+y)/N, in double precision; confidence is inclusive.
+    """
+    z = sets.where(F.size("items") >= 2).select(
+        F.col("items").alias("_z"), F.col("freq").alias("_fz"), F.col("n").alias("_n"),
+        F.explode("items").alias("_y"),
+    )
+    split = z.select("_fz", "_n", F.filter("_z", lambda x: x != F.col("_y")).alias("antecedent"), "_y")
+    freq_x = sets.select(F.col("items").alias("antecedent"), F.col("freq").alias("_fx"))
+    freq_y = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("_y"), F.col("freq").alias("_fy"))
+    rules = join_small(join_small(split, freq_x, "antecedent"), freq_y, "_y")
+    confidence = F.col("_fz") / F.col("_fx").cast("double")
+    rules = rules.withColumn("confidence", confidence).where(F.col("confidence") >= F.lit(float(min_confidence)))
+    return rules.select(
+        "antecedent",
+        F.array("_y").alias("consequent"),
+        "confidence",
+        (F.col("confidence") / (F.col("_fy") / F.col("_n").cast("double"))).alias("lift"),
+        (F.col("_fz") / F.col("_n").cast("double")).alias("support"),
+    )
 
 
 def association_rules(baskets: DataFrame, min_support: float, min_confidence: float,
-                      items_col: str = "items", num_partitions: int | None = None) -> DataFrame:
+                      items_col: str = "items", num_partitions: int | None = None,
+                      basket_col: str | None = None, method: str = "levelwise") -> DataFrame:
     """Rules X -> {y} with confidence at least ``min_confidence``.
 
     Columns ``antecedent`` (sorted), ``consequent`` (one item), ``confidence``,
     ``lift`` and ``support``: confidence = freq(X+y)/freq(X),
     lift = confidence / (freq(y)/N), support = freq(X+y)/N.
     """
-    model = fit_fpgrowth(baskets, min_support, min_confidence, items_col, num_partitions)
-    rules = model.associationRules
-    return rules.select(
-        F.array_sort("antecedent").alias("antecedent"),
-        "consequent",
-        "confidence",
-        "lift",
-        "support",
-    )
+    if method == "fpgrowth":
+        model = fit_fpgrowth(baskets, min_support, min_confidence, items_col, num_partitions)
+        return model.associationRules.select(
+            F.sort_array("antecedent").alias("antecedent"), "consequent", "confidence", "lift", "support"
+        )
+    sets = frequent_itemsets_apriori(baskets, min_support, items_col, threshold="count", basket_col=basket_col)
+    return single_consequent_rules(sets, min_confidence)
 
 
 def recommend(baskets: DataFrame, rules: DataFrame, basket_col: str = "invoice_no",
@@ -89,7 +128,7 @@ def recommend(baskets: DataFrame, rules: DataFrame, basket_col: str = "invoice_n
     hits = matched.where(
         (F.size(F.array_except("_ante", items_col)) == 0) & ~F.array_contains(items_col, F.col("_cons"))
     )
-    per_basket = hits.groupBy(basket_col).agg(F.array_sort(F.collect_set("_cons")).alias("_pred"))
+    per_basket = hits.groupBy(basket_col).agg(F.sort_array(F.collect_set("_cons")).alias("_pred"))
     return baskets.select(basket_col, items_col).join(per_basket, basket_col, "left").select(
         basket_col,
         items_col,

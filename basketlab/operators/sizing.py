@@ -18,7 +18,12 @@ def is_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``big`` to ``small``, broadcasting ``small`` only when measured small."""
-    right = F.broadcast(small) if is_small(small, limit) else small
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", limit: int = BROADCAST_ROW_LIMIT,
+               known_rows: int | None = None) -> DataFrame:
+    """Join ``big`` to ``small``, broadcasting ``small`` only when measured small.
+
+    ``known_rows`` passes a row count the caller already has, saving the count.
+    """
+    small_enough = known_rows <= limit if known_rows is not None else is_small(small, limit)
+    right = F.broadcast(small) if small_enough else small
     return big.join(right, on, how)

@@ -30,7 +30,7 @@ def stock_code_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def description_itemsets(spark: SparkSession, data_dir: str, min_support: float = EXPLORE_SUPPORT) -> DataFrame:
     """Frequent description itemsets ``(items, freq)`` at ``min_support``."""
-    return frequent_itemsets(description_baskets(spark, data_dir), min_support)
+    return frequent_itemsets(description_baskets(spark, data_dir), min_support, basket_col="invoice_no")
 
 
 def copurchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

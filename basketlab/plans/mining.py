@@ -37,7 +37,7 @@ def text_export_top_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows, _ = parse_invoice_text(read_table(spark, data_dir, "invoice_text"), empty_description_as_null=False)
     baskets = build_baskets(rows, "invoice_no", "description")
-    sets = mining.frequent_itemsets(baskets, EXPLORE_SUPPORT)
+    sets = mining.frequent_itemsets(baskets, EXPLORE_SUPPORT, basket_col="invoice_no")
     return itemsets.top_itemsets(sets, 3, 20)
 
 
@@ -49,30 +49,30 @@ def basket_file_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_code_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequent stock-code itemsets at support 0.05 of baskets."""
-    return mining.frequent_itemsets(stock_code_baskets(spark, data_dir), 0.05)
+    return mining.frequent_itemsets(stock_code_baskets(spark, data_dir), 0.05, basket_col="invoice_no")
 
 
 def stock_code_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-item-consequent rules from stock-code baskets at support 0.5, confidence 0.6."""
-    return mining.association_rules(stock_code_baskets(spark, data_dir), 0.5, 0.6)
+    return mining.association_rules(stock_code_baskets(spark, data_dir), 0.5, 0.6, basket_col="invoice_no")
 
 
 def stock_code_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock codes recommended per invoice by the stock-code rules."""
     baskets = stock_code_baskets(spark, data_dir)
-    rules = mining.association_rules(baskets, 0.5, 0.6)
+    rules = mining.association_rules(baskets, 0.5, 0.6, basket_col="invoice_no")
     return mining.recommend(baskets, rules, "invoice_no")
 
 
 def description_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-item-consequent rules from description baskets at support 0.002, confidence 0.1."""
-    return mining.association_rules(description_baskets(spark, data_dir), EXPLORE_SUPPORT, 0.1)
+    return mining.association_rules(description_baskets(spark, data_dir), EXPLORE_SUPPORT, 0.1, basket_col="invoice_no")
 
 
 def description_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products recommended per invoice by the description rules."""
     baskets = description_baskets(spark, data_dir)
-    rules = mining.association_rules(baskets, EXPLORE_SUPPORT, 0.1)
+    rules = mining.association_rules(baskets, EXPLORE_SUPPORT, 0.1, basket_col="invoice_no")
     return mining.recommend(baskets, rules, "invoice_no")
 
 
@@ -81,26 +81,28 @@ def country_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = invoice_lines(spark, data_dir).where(F.col("country").isNotNull())
     baskets = build_baskets(lines.select("country", "invoice_no", "description"),
                             "invoice_no", "description", group_cols=["country"])
-    sets = apriori.frequent_itemsets_apriori(baskets, 0.02, group_col="country", threshold="count")
+    sets = apriori.frequent_itemsets_apriori(baskets, 0.02, group_col="country", threshold="count",
+                                             basket_col="invoice_no")
     return sets.select("country", "items", "freq")
 
 
 def apriori_itemsets_by_description(spark: SparkSession, data_dir: str) -> DataFrame:
     """Description itemsets with support at least 0.6, found level by level."""
-    sets = apriori.frequent_itemsets_apriori(description_baskets(spark, data_dir), 0.6, threshold="fraction")
+    sets = apriori.frequent_itemsets_apriori(description_baskets(spark, data_dir), 0.6, threshold="fraction",
+                                             basket_col="invoice_no")
     return apriori.with_support(sets)
 
 
 def apriori_rules_by_stock_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules with consequents of any size from stock-code baskets (0.5, 0.7, lift 1.2)."""
-    return apriori.apriori_rules(stock_code_baskets(spark, data_dir), 0.5, 0.7, 1.2, 2)
+    return apriori.apriori_rules(stock_code_baskets(spark, data_dir), 0.5, 0.7, 1.2, 2, basket_col="invoice_no")
 
 
 def apriori_rules_by_description(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules with consequents of any size from description baskets (0.5, 0.7, lift 1.2)."""
-    return apriori.apriori_rules(description_baskets(spark, data_dir), 0.5, 0.7, 1.2, 2)
+    return apriori.apriori_rules(description_baskets(spark, data_dir), 0.5, 0.7, 1.2, 2, basket_col="invoice_no")
 
 
 def apriori_rules_low_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rules from description baskets at support 0.002, confidence 0.002, lift 1.2."""
-    return apriori.apriori_rules(description_baskets(spark, data_dir), 0.002, 0.002, 1.2, 2)
+    return apriori.apriori_rules(description_baskets(spark, data_dir), 0.002, 0.002, 1.2, 2, basket_col="invoice_no")

@@ -99,7 +99,7 @@ def read_baskets(spark: SparkSession, table: str) -> DataFrame:
     """The keyed basket table: one row per invoice with merged ``items`` and ``last_loaded_at``."""
     parts = spark.read.parquet(table)
     return parts.groupBy("invoice_no").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
         F.max("last_loaded_at").alias("last_loaded_at"),
     )
 

@@ -1,9 +1,12 @@
 """Idempotent merge of invoice lines into a staged table, one arrival day at a time.
 
 Lines are batched by the UTC calendar day of ``loaded_at``.  Two equal lines
-always share that day, so a batch only ever has to be compared with the
-table's partition of the same day.  A registry records the days applied;
-re-applying a day, or any set of days, inserts nothing new.
+always share that day, so a batch only ever has to be compared with rows of
+the same day.  The table is partitioned by load month (few folders) and keeps
+``load_day`` as a column, so the comparison reads only the batch's month
+folders and, through Parquet statistics, only the row groups of its days.  A
+registry records the days applied; re-applying a day, or any set of days,
+inserts nothing new.
 """
 
 from __future__ import annotations
@@ -15,7 +18,6 @@ from pyspark.sql.utils import AnalysisException
 from basketlab.functions.dates import load_day
 from basketlab.operators.reports import with_weekday
 from basketlab.operators.sizing import join_small
-from basketlab.session import checkpoint
 from basketlab.sources.tables import INVOICE_COLUMNS
 
 STAGED_COLUMNS = INVOICE_COLUMNS[:6] + ["weekday"] + INVOICE_COLUMNS[6:]
@@ -33,13 +35,20 @@ def applied_days(spark: SparkSession, registry: str) -> DataFrame | None:
     return _read_or_none(spark, registry)
 
 
+def _rows_on_days(spark: SparkSession, table: str, days: list, months: list) -> int:
+    existing = _read_or_none(spark, table)
+    if existing is None:
+        return 0
+    return existing.where(F.col("load_month").isin(months) & F.col("load_day").isin(days)).count()
+
+
 def apply_loads(lines: DataFrame, table: str, registry: str, days: list | None = None) -> int:
     """Insert the lines of pending load days that the table does not hold yet.
 
     ``days`` limits the batch to some load days (``datetime.date`` values);
     by default every day not in the registry is applied, all in one job,
-    each day still compared only with its own partition.  Returns the number
-    of rows inserted.
+    each day still compared only with rows of the same day.  Returns the
+    number of rows inserted.
     """
     spark = lines.sparkSession
     staged = with_weekday(lines.select(*INVOICE_COLUMNS)).withColumn("load_day", load_day("loaded_at"))
@@ -49,26 +58,26 @@ def apply_loads(lines: DataFrame, table: str, registry: str, days: list | None =
     if done is not None:
         # One row per calendar day: a bounded table.
         staged = join_small(staged, done.select("load_day").distinct(), "load_day", "left_anti")
-    pending = staged.distinct()
+    # The batch's days, at most one per calendar day, are planned on the driver.
+    batch_days = sorted(r.load_day for r in staged.select("load_day").distinct().collect() if r.load_day)
+    if not batch_days:
+        return 0
+    months = sorted({d.replace(day=1) for d in batch_days})
+    pending = staged.distinct().withColumn("load_month", F.trunc("load_day", "month"))
     existing = _read_or_none(spark, table)
     if existing is not None:
-        cond = [pending[c].eqNullSafe(existing[c]) for c in STAGED_COLUMNS + ["load_day"]]
-        pending = pending.join(existing, cond, "left_anti")
-    pending = checkpoint(pending)
-    inserted = pending.count()
-    if inserted:
-        # Rebalance by day so each day lands in few files; AQE splits a heavy day.
-        pending.hint("rebalance", "load_day").write.mode("append").partitionBy("load_day").parquet(table)
-    batch_days = staged.groupBy("load_day").agg(F.lit(0).alias("_x")).select("load_day")
-    per_day = pending.groupBy("load_day").agg(F.count(F.lit(1)).alias("rows_inserted"))
-    record = batch_days.join(per_day, "load_day", "left").select(
-        "load_day", F.coalesce("rows_inserted", F.lit(0)).cast("bigint").alias("rows_inserted"),
-        F.current_timestamp().alias("applied_at"),
-    )
-    record.write.mode("append").parquet(registry)
+        same_days = existing.where(F.col("load_month").isin(months) & F.col("load_day").isin(batch_days))
+        cond = [pending[c].eqNullSafe(same_days[c]) for c in STAGED_COLUMNS + ["load_day"]]
+        pending = pending.join(same_days, cond, "left_anti")
+    before = _rows_on_days(spark, table, batch_days, months)
+    # Rebalance by day so each file holds few days; AQE splits a heavy day.
+    pending.hint("rebalance", "load_day").write.mode("append").partitionBy("load_month").parquet(table)
+    inserted = _rows_on_days(spark, table, batch_days, months) - before
+    recorded = spark.createDataFrame([(d,) for d in batch_days], "load_day date")
+    recorded.select("load_day", F.current_timestamp().alias("applied_at")).write.mode("append").parquet(registry)
     return int(inserted)
 
 
 def read_staged(spark: SparkSession, table: str) -> DataFrame:
-    """The staged table without its partition column."""
+    """The staged table without its load-day bookkeeping columns."""
     return spark.read.parquet(table).select(*STAGED_COLUMNS)
