@@ -30,9 +30,13 @@ MAX_RULE_ITEMSET = 62
 CHECKPOINT_EVERY = 4
 
 
-def _frequent(counts: DataFrame, thresholds: DataFrame, keys: list[str], min_support: float, threshold: str) -> DataFrame:
+def _frequent(counts: DataFrame, thresholds, keys: list[str], min_support: float, threshold: str) -> DataFrame:
+    """Counts that reach the support; ``thresholds`` is N (an int) or per-group ``(keys, _n)`` rows."""
     s = F.lit(float(min_support)).cast("double")
-    joined = join_small(counts, thresholds, keys) if keys else counts.withColumn("_n", thresholds.scalar())
+    if keys:
+        joined = join_small(counts, thresholds, keys)
+    else:
+        joined = counts.withColumn("_n", F.lit(int(thresholds)).cast("bigint"))
     if threshold == "count":
         keep = F.col("freq") >= F.ceil(s * F.col("_n"))
     elif threshold == "fraction":
@@ -61,7 +65,9 @@ def frequent_itemsets_apriori(
     """
     g = [group_col] if group_col else []
     if basket_col:
-        tagged = baskets.select(*g, F.col(basket_col).alias("_bid"), F.col(items_col).alias("_items")).persist()
+        tagged = baskets.select(*g, F.col(basket_col).alias("_bid"), F.col(items_col).alias("_items"))
+        if not baskets.is_cached:
+            tagged = tagged.persist()
     else:
         tagged = checkpoint(
             baskets.select(*g, F.col(items_col).alias("_items")).withColumn("_bid", F.monotonically_increasing_id())
@@ -70,7 +76,7 @@ def frequent_itemsets_apriori(
         thresholds = tagged.groupBy(*g).agg(F.count(F.lit(1)).alias("_n")).persist()
         thresholds.count()
     else:
-        thresholds = tagged.agg(F.count(F.lit(1)).alias("_n"))
+        thresholds = tagged.count()
 
     members = tagged.select("_bid", *g, F.explode("_items").alias("_item"))
     counts1 = members.groupBy(*g, "_item").agg(F.count(F.lit(1)).alias("freq"))

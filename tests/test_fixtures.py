@@ -41,8 +41,9 @@ EXPECTED_SETS = {
 }
 
 
-def test_fpgrowth_itemsets(baskets):
-    assert as_map(mining.frequent_itemsets(baskets, 0.25)) == EXPECTED_SETS
+@pytest.mark.parametrize("method", ["levelwise", "fpgrowth"])
+def test_frequent_itemsets(baskets, method):
+    assert as_map(mining.frequent_itemsets(baskets, 0.25, method=method)) == EXPECTED_SETS
 
 
 def test_apriori_itemsets_agree(baskets):
@@ -51,8 +52,9 @@ def test_apriori_itemsets_agree(baskets):
     assert {r["n"] for r in sets.collect()} == {8}
 
 
-def test_rules(baskets):
-    rules = mining.association_rules(baskets, 0.25, 0.6)
+@pytest.mark.parametrize("method", ["levelwise", "fpgrowth"])
+def test_rules(baskets, method):
+    rules = mining.association_rules(baskets, 0.25, 0.6, method=method)
     got = {(tuple(r.antecedent), r.consequent[0]): (r.support, r.confidence, r.lift) for r in rules.collect()}
     want = {
         (("jam",), "mug"): (Fraction(3, 8), 1, Fraction(8, 5)),

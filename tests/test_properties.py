@@ -41,7 +41,8 @@ def test_fpgrowth_and_apriori_equal_brute_force(spark, seed):
     import math
 
     want = brute_force_itemsets(rows, math.ceil(support * len(rows)))
-    fp = {tuple(r["items"]): r["freq"] for r in mining.frequent_itemsets(df.repartition(3), support).collect()}
+    fp = {tuple(r["items"]): r["freq"]
+          for r in mining.frequent_itemsets(df.repartition(3), support, method="fpgrowth").collect()}
     ap = {tuple(r["items"]): r["freq"] for r in apriori.frequent_itemsets_apriori(df.repartition(5), support).collect()}
     assert fp == want
     assert ap == want
