@@ -142,3 +142,8 @@ def preview(lines: DataFrame, n: int = 20) -> DataFrame:
     order = [F.col(c).asc_nulls_first() for c in order_cols]
     ranked = rank_top(lines, order, n)
     return ranked.select("rank", *[c for c in INVOICE_COLUMNS])
+
+
+def first_rows(df: DataFrame, n: int, order_by: list | None = None) -> DataFrame:
+    """A quick look at ``n`` rows; repeatable when ``order_by`` gives a total order."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)

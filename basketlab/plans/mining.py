@@ -15,6 +15,7 @@ from basketlab.plans.common import (
     stock_code_baskets,
 )
 from basketlab.sources.invoice_text import parse_invoice_text
+from basketlab.session import checkpoint
 from basketlab.sources.tables import read_table
 from basketlab.functions.text import split_items
 
@@ -59,7 +60,7 @@ def stock_code_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_code_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock codes recommended per invoice by the stock-code rules."""
-    baskets = stock_code_baskets(spark, data_dir).persist()
+    baskets = checkpoint(stock_code_baskets(spark, data_dir))
     rules = mining.association_rules(baskets, 0.5, 0.6, basket_col="invoice_no")
     return mining.recommend(baskets, rules, "invoice_no")
 
@@ -71,7 +72,7 @@ def description_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def description_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products recommended per invoice by the description rules."""
-    baskets = description_baskets(spark, data_dir).persist()
+    baskets = checkpoint(description_baskets(spark, data_dir))
     rules = mining.association_rules(baskets, EXPLORE_SUPPORT, 0.1, basket_col="invoice_no")
     return mining.recommend(baskets, rules, "invoice_no")
 

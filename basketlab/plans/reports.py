@@ -10,7 +10,7 @@ from basketlab.operators.baskets import build_baskets, one_hot_baskets as _one_h
 from basketlab.operators.baskets import support_threshold as _support_threshold
 from basketlab.functions.text import items_to_text
 from basketlab.plans.common import invoice_lines
-from basketlab.session import fresh_dir
+from basketlab.session import checkpoint, fresh_dir
 from basketlab.sources.files import write_lines, write_parquet, write_report_csv
 from basketlab.sources.invoice_text import parse_invoice_text
 from basketlab.sources.tables import read_table
@@ -93,7 +93,7 @@ def product_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def products_per_day(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Distinct products per sale day, also written as one CSV report file."""
-    report = reports.products_per_day(invoice_lines(spark, data_dir)).cache()
+    report = checkpoint(reports.products_per_day(invoice_lines(spark, data_dir)))
     write_report_csv(report, out_dir or fresh_dir(spark, "products_per_day"), single_file=True)
     return report
 
@@ -104,7 +104,7 @@ def customer_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def products_per_customer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Distinct products per customer, also written as one CSV report file."""
-    report = reports.products_per_customer(invoice_lines(spark, data_dir)).cache()
+    report = checkpoint(reports.products_per_customer(invoice_lines(spark, data_dir)))
     write_report_csv(report, out_dir or fresh_dir(spark, "products_per_customer"), single_file=True)
     return report
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlab.operators import models, stores
-from basketlab.session import fresh_dir
+from basketlab.session import checkpoint, fresh_dir
 from basketlab.sources.tables import read_table
 
 # Counts of the new store scored against the fitted clusters.
@@ -36,7 +36,7 @@ def basket_size_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_size_forest(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit the basket-size forest, save it, score one probe point and score the training rows."""
-    rows = models.forest_rows(stores.training_table(_pos(spark, data_dir))).cache()
+    rows = checkpoint(models.forest_rows(stores.training_table(_pos(spark, data_dir))))
     model = models.fit_basket_size_forest(rows)
     model.write().overwrite().save(model_dir or fresh_dir(spark, "basket_size_forest"))
     alias, month, deals = FOREST_PROBE
@@ -56,19 +56,19 @@ def store_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_clusters(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit k-means on the stores, save the model, and label every store with its cluster."""
-    feats = _departments(spark, data_dir).cache()
+    feats = checkpoint(_departments(spark, data_dir))
     model = models.fit_store_clusters(models.store_points(feats))
     model.write().overwrite().save(model_dir or fresh_dir(spark, "store_clusters"))
     return models.assign_clusters(model, feats)
 
 
 def store_cluster_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = _departments(spark, data_dir).cache()
+    feats = checkpoint(_departments(spark, data_dir))
     model = models.fit_store_clusters(models.store_points(feats))
     return models.cluster_sizes(model, feats)
 
 
 def score_new_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = _departments(spark, data_dir).cache()
+    feats = checkpoint(_departments(spark, data_dir))
     model = models.fit_store_clusters(models.store_points(feats))
     return models.score_point(model, spark, *NEW_STORE_COUNTS)
