@@ -147,3 +147,39 @@ def preview(lines: DataFrame, n: int = 20) -> DataFrame:
 def first_rows(df: DataFrame, n: int, order_by: list | None = None) -> DataFrame:
     """A quick look at ``n`` rows; repeatable when ``order_by`` gives a total order."""
     return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
+def basket_stats_by_weekday(lines: DataFrame) -> DataFrame:
+    """Per sale weekday: invoices, and the mean and largest number of distinct products per invoice.
+
+    A basket is an invoice with its distinct non-NULL descriptions; invoices
+    whose day text cannot be read fall under the NULL weekday.  An invoice
+    whose lines carry different day texts counts once per weekday it shows.
+    """
+    wd = weekday_name(parse_invoice_day("invoice_date_ws")).alias("weekday")
+    distinct_lines = lines.select(wd, "invoice_no", "description").distinct()
+    per_invoice = distinct_lines.groupBy("weekday", "invoice_no").agg(F.count("description").alias("_items"))
+    return per_invoice.groupBy("weekday").agg(
+        F.count(F.lit(1)).alias("invoices"),
+        F.avg("_items").alias("avg_items"),
+        F.max("_items").cast("bigint").alias("max_items"),
+    )
+
+
+def returns_by_product(lines: DataFrame) -> DataFrame:
+    """Per description: return lines (invoice number starting with ``C``), units returned, share of lines.
+
+    ``units_returned`` is the positive total of the (negative) returned
+    quantities; ``return_share`` is return lines over all lines of the
+    product.  Products never returned are left out; NULL is a product group.
+    """
+    is_return = F.col("invoice_no").startswith("C")
+    per_product = lines.groupBy("description").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.count_if(is_return).alias("return_lines"),
+        (-F.sum(F.when(is_return, F.col("quantity")))).cast("bigint").alias("units_returned"),
+    )
+    return per_product.where(F.col("return_lines") > 0).select(
+        "description", "return_lines", "units_returned",
+        (F.col("return_lines") / F.col("_lines").cast("double")).alias("return_share"),
+    )

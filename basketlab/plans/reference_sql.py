@@ -490,6 +490,23 @@ GROUP BY day
 
 MERGE_INVOICE_LOADS_SQL = "SELECT DISTINCT * FROM (" + STAGE_INVOICES_SQL + ")"
 
+BASKET_STATS_BY_WEEKDAY_SQL = """
+WITH per_invoice AS (
+    SELECT {wd} AS weekday, invoice_no, count(DISTINCT description) AS items
+    FROM invoice_lines GROUP BY ALL
+)
+SELECT weekday, count(*) AS invoices, avg(items) AS avg_items, CAST(max(items) AS BIGINT) AS max_items
+FROM per_invoice GROUP BY weekday
+""".replace("{wd}", _weekday("invoice_date_ws"))
+
+RETURNS_BY_PRODUCT_SQL = """
+SELECT description, count(*) FILTER (WHERE starts_with(invoice_no, 'C')) AS return_lines,
+       CAST(-sum(quantity) FILTER (WHERE starts_with(invoice_no, 'C')) AS BIGINT) AS units_returned,
+       CAST(count(*) FILTER (WHERE starts_with(invoice_no, 'C')) AS DOUBLE) / count(*) AS return_share
+FROM invoice_lines GROUP BY description
+HAVING count(*) FILTER (WHERE starts_with(invoice_no, 'C')) > 0
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "top_itemsets_by_description": TOP_ITEMSETS_BY_DESCRIPTION_SQL,
     "frequent_itemsets_by_description": FREQUENT_ITEMSETS_BY_DESCRIPTION_SQL,
@@ -553,4 +570,6 @@ REFERENCE_SQL: dict[str, str] = {
     "stream_basket_upsert": STREAM_BASKET_UPSERT_SQL,
     "stream_daily_products": STREAM_DAILY_PRODUCTS_SQL,
     "merge_invoice_loads": MERGE_INVOICE_LOADS_SQL,
+    "basket_stats_by_weekday": BASKET_STATS_BY_WEEKDAY_SQL,
+    "returns_by_product": RETURNS_BY_PRODUCT_SQL,
 }

@@ -124,3 +124,13 @@ def weekday_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.distinct_items(invoice_lines(spark, data_dir), "description")
+
+
+def basket_stats_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice count and basket breadth per sale weekday, for staffing and range planning."""
+    return reports.basket_stats_by_weekday(invoice_lines(spark, data_dir))
+
+
+def returns_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return lines, units returned and return share per product."""
+    return reports.returns_by_product(invoice_lines(spark, data_dir))
