@@ -19,20 +19,21 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 def work_dir(spark: SparkSession) -> str:
     """Return the shared work folder, making the checkpoint directory usable.
 
-    The folder comes from ``spark.checkpoint.dir``.  When it is unset a
-    temporary folder is created and registered, which only suits a single
-    machine.
+    The folder comes from ``spark.checkpoint.dir``, else from a checkpoint
+    directory already registered on the context.  Only a local-mode session
+    without either gets a new temporary folder; on a cluster the setting must
+    name shared storage.
     """
     sc = spark.sparkContext
     base = sc.getConf().get(_CHECKPOINT_KEY, None)
     if not base:
-        try:
-            base = spark.conf.get(_CHECKPOINT_KEY)
-        except Exception:
-            base = None
+        registered = sc.getCheckpointDir()
+        if registered:
+            base = registered.rsplit("/", 1)[0]
     if not base:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder on shared storage")
         base = tempfile.mkdtemp(prefix="basketlab-")
-        spark.conf.set(_CHECKPOINT_KEY, base)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(base)
     return base.rstrip("/")
