@@ -157,6 +157,8 @@ ORDER BY freq DESC, array_to_string(items, '|') LIMIT 20
 
 FREQUENT_ITEMSETS_BY_DESCRIPTION_SQL = _mined(_D, 0.02) + "SELECT items, freq FROM fi"
 
+READ_BASKET_FILE_SQL = "WITH " + BASKET_FILE_CTE.strip() + "\nSELECT items FROM baskets"
+
 BASKET_FILE_ITEMSETS_SQL = _mined(BASKET_FILE_CTE, 0.2) + "SELECT items, freq FROM fi"
 
 STOCK_CODE_ITEMSETS_SQL = _mined(STOCK_CODE_BASKETS_CTE, 0.05) + "SELECT items, freq FROM fi"
@@ -511,6 +513,7 @@ REFERENCE_SQL: dict[str, str] = {
     "top_itemsets_by_description": TOP_ITEMSETS_BY_DESCRIPTION_SQL,
     "frequent_itemsets_by_description": FREQUENT_ITEMSETS_BY_DESCRIPTION_SQL,
     "basket_file_itemsets": BASKET_FILE_ITEMSETS_SQL,
+    "read_basket_file": READ_BASKET_FILE_SQL,
     "stock_code_itemsets": STOCK_CODE_ITEMSETS_SQL,
     "stock_code_rules": STOCK_CODE_RULES_SQL,
     "stock_code_recommendations": STOCK_CODE_RECOMMENDATIONS_SQL,

@@ -131,3 +131,45 @@ def test_split_record_edge_cases(spark, line):
     rows, rejects = parse_invoice_text(df)
     want_rows, _ = reference_parse([line + ",1,1/3/2022 9:00,1/3/2022,1,Z"])
     assert sorted(map(tuple, rows.collect()), key=str) == sorted(want_rows, key=str)
+
+
+def python_levelwise(baskets, min_count):
+    """Plain level-wise counting in Python: every itemset held by at least min_count baskets."""
+    from collections import Counter
+
+    level = Counter(i for b in baskets for i in b)
+    frequent = {(i,): c for i, c in level.items() if c >= min_count}
+    result = dict(frequent)
+    k = 1
+    while frequent:
+        keep = {x[0] for x in frequent} if k == 1 else None
+        counts = Counter()
+        for b in baskets:
+            items = sorted(i for i in b if keep is None or i in keep)
+            prev = [s for s in frequent if set(s) <= set(items)]
+            for s in prev:
+                for i in items:
+                    if i > s[-1]:
+                        counts[s + (i,)] += 1
+        frequent = {s: c for s, c in counts.items() if c >= min_count}
+        result.update(frequent)
+        k += 1
+    return result
+
+
+def test_text_export_top_itemsets_match_plain_python(spark, sf001):
+    import math
+
+    from basketlab.plans.mining import text_export_top_itemsets
+
+    values = pq.read_table(f"{sf001}/invoice_text.parquet").column("value").to_pylist()
+    rows, _ = reference_parse(values)
+    baskets = {}
+    for r in rows:
+        items = baskets.setdefault(r[0], set())
+        items.add(r[2] if r[2] is not None else "")
+    sets = python_levelwise(list(baskets.values()), math.ceil(0.002 * len(baskets)))
+    big = sorted(((-c, "|".join(s), s) for s, c in sets.items() if len(s) >= 3))[:20]
+    want = [(i + 1, list(s), len(s), -c) for i, (c, _, s) in enumerate(big)]
+    got = [tuple(r) for r in text_export_top_itemsets(spark, sf001).orderBy("rank").collect()]
+    assert [tuple(w) for w in want] == got
