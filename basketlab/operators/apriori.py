@@ -3,12 +3,15 @@
 Each level keeps the occurrences ``(basket, itemset, tail)`` of frequent
 k-itemsets, where ``tail`` holds the basket's frequent items that sort after
 the itemset's last item.  Level k+1 extends every occurrence by one tail
-item, counts the extensions per itemset (combined on the map side before the
-shuffle, so an itemset held by a third of all baskets still ships one
-partial count per task) and keeps the occurrences of the frequent ones.
+item, keeps extensions whose every k-subset is frequent (candidates built
+from the frequent k-itemsets alone), counts them per itemset (combined on the
+map side before the shuffle, so an itemset held by a third of all baskets
+still ships one partial count per task) and keeps the occurrences of the
+frequent ones.
 Baskets are never crossed with candidate lists, and mining stops at the
-first empty level.  Levels are persisted; every few levels the occurrences
-are checkpointed to the shared folder to cut the lineage.
+first empty level.  Each level's frequent itemsets are checkpointed to the
+shared folder, which keeps every later plan short; the occurrences are
+persisted and checkpointed every few levels.
 
 Supports can be tested two ways: ``"count"`` keeps freq >= ceil(s * N) and
 ``"fraction"`` keeps freq / N >= s, both in double precision.  With a
@@ -113,14 +116,26 @@ def frequent_itemsets_apriori(
             F.concat("_set", F.array("_item")).alias("_set"),
             F.slice("_tail", F.col("_pos") + 2, F.size("_tail")).alias("_tail"),
         )
+        if k >= 2:
+            # Only extensions whose every k-subset is frequent can be frequent.
+            cand, n_cand = _candidates(results[-1], g, k)
+            if n_cand == 0:
+                break
+            ext = join_small(ext, cand, g + ["_set"], "left_semi", known_rows=n_cand)
+            stale_candidates = cand
+        else:
+            stale_candidates = None
         counts = ext.groupBy(*g, "_set").agg(F.count(F.lit(1)).alias("freq"))
-        level = _frequent(counts, thresholds, g, min_support, threshold).select(
-            *g, F.col("_set").alias("items"), "freq", "_n"
-        ).persist()
+        # Candidates read each level three times; checkpointing the small
+        # level keeps later plans from growing with every level.
+        level = checkpoint(
+            _frequent(counts, thresholds, g, min_support, threshold).select(*g, F.col("_set").alias("items"), "freq", "_n")
+        )
         n_level = level.count()
         previous.unpersist()
+        if stale_candidates is not None:
+            stale_candidates.unpersist()
         if n_level == 0:
-            level.unpersist()
             break
         results.append(level)
         k += 1
@@ -130,12 +145,38 @@ def frequent_itemsets_apriori(
         nxt = join_small(ext.where(F.size("_tail") > 0), keys, g + ["_set"], "left_semi", known_rows=n_level)
         nxt = checkpoint(nxt) if k % CHECKPOINT_EVERY == 0 else nxt.persist()
         previous, occ = occ, nxt
+    previous.unpersist()
     occ.unpersist()
     if g:
         thresholds.unpersist()
     return _union(results, g)
 
 
+def _candidates(level: DataFrame, g: list[str], k: int) -> tuple[DataFrame, int]:
+    """Candidate (k+1)-itemsets from frequent k-itemsets (k >= 2), as ``([group], _set)``.
+
+    Two frequent k-itemsets sharing their first k-1 items make a candidate
+    (an equi-join on the prefix); candidates with an infrequent k-subset are
+    dropped.  Only frequent itemsets take part, so the tables stay small
+    next to the basket occurrences they filter.
+    """
+    parts = level.select(
+        *g, F.slice("items", 1, k - 1).alias("_pre"), F.element_at("items", k).alias("_last")
+    )
+    other = parts.select(*g, "_pre", F.col("_last").alias("_last2"))
+    cand = parts.join(other, g + ["_pre"]).where(F.col("_last") < F.col("_last2")).select(
+        *g, F.concat("_pre", F.array("_last", "_last2")).alias("_set")
+    )
+    # The subsets without _last or _last2 are the two joined itemsets; check the others.
+    dropped = cand.select(*g, "_set", F.posexplode(F.slice("_set", 1, k - 1)).alias("_drop", "_x")).select(
+        *g, "_set", F.expr("filter(_set, (x, i) -> i != _drop)").alias("_sub")
+    )
+    known = level.select(*g, F.col("items").alias("_sub"))
+    missing = dropped.join(known, g + ["_sub"], "left_anti").select(*g, "_set")
+    cand = cand.join(missing, g + ["_set"], "left_anti").persist()
+    return cand, cand.count()
+
+
 def _union(levels: list[DataFrame], g: list[str]) -> DataFrame:
     out = levels[0]
     for lv in levels[1:]:

@@ -33,9 +33,9 @@ def random_baskets(seed, n=60, vocab=9, max_len=6):
     return out
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_fpgrowth_and_apriori_equal_brute_force(spark, seed):
-    rows = random_baskets(seed)
+@pytest.mark.parametrize("seed,vocab,max_len", [(1, 9, 6), (2, 9, 6), (3, 9, 6), (4, 4, 9), (5, 5, 9)])
+def test_fpgrowth_and_apriori_equal_brute_force(spark, seed, vocab, max_len):
+    rows = random_baskets(seed, vocab=vocab, max_len=max_len)
     df = spark.createDataFrame([(str(i), b) for i, b in enumerate(rows)], "invoice_no string, items array<string>")
     support = 0.1
     import math
@@ -46,6 +46,8 @@ def test_fpgrowth_and_apriori_equal_brute_force(spark, seed):
     ap = {tuple(r["items"]): r["freq"] for r in apriori.frequent_itemsets_apriori(df.repartition(5), support).collect()}
     assert fp == want
     assert ap == want
+    if vocab <= 6:
+        assert max(len(s) for s in want) >= 4
     for items in want:
         for k in range(1, len(items)):
             for sub in itertools.combinations(items, k):
