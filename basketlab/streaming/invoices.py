@@ -135,6 +135,16 @@ def daily_products(stream: DataFrame, sink: str, checkpoint_dir: str, available_
     return _trigger(w, available_now).start()
 
 
-def read_daily_products(spark: SparkSession, sink: str) -> DataFrame:
+def read_daily_products(spark: SparkSession, sink: str, final_only: bool = False,
+                        lateness_days: int = LATENESS_DAYS) -> DataFrame:
+    """Distinct products per day from a :func:`daily_products` sink.
+
+    With ``final_only`` only days whose lateness bound has passed, measured
+    against the latest day seen, are returned; their counts can no longer change.
+    """
     parts = spark.read.parquet(sink)
-    return parts.groupBy("day").agg(F.sum("new_products").cast("bigint").alias("products"))
+    out = parts.groupBy("day").agg(F.sum("new_products").cast("bigint").alias("products"))
+    if final_only:
+        latest = parts.agg(F.max("day")).scalar()
+        out = out.where(F.date_add("day", lateness_days + 1) <= latest)
+    return out

@@ -123,6 +123,7 @@ def test_daily_products_drop_late_lines(spark, tmp_out):
     streams.daily_products(streams.invoice_stream(spark, land + "/*"), sink, ck).awaitTermination()
     got = {r.day: r.products for r in streams.read_daily_products(spark, sink).collect()}
     assert got == {dt.date(2023, 1, 2): 2}
+    assert streams.read_daily_products(spark, sink, final_only=True).count() == 0
 
 
 def test_load_merge_is_idempotent(spark, tmp_out):
