@@ -9,9 +9,10 @@ map side before the shuffle, so an itemset held by a third of all baskets
 still ships one partial count per task) and keeps the occurrences of the
 frequent ones.
 Baskets are never crossed with candidate lists, and mining stops at the
-first empty level.  Each level's frequent itemsets are checkpointed to the
-shared folder, which keeps every later plan short; the occurrences are
-persisted and checkpointed every few levels.
+first empty level.  Candidate pruning is switched on once a level stands for
+many basket occurrences (small levels are cheaper to count outright).  Levels
+and occurrences are persisted, and occurrences are checkpointed to the shared
+folder every few levels to cut the lineage.
 
 Supports can be tested two ways: ``"count"`` keeps freq >= ceil(s * N) and
 ``"fraction"`` keeps freq / N >= s, both in double precision.  With a
@@ -31,6 +32,9 @@ from basketlab.session import checkpoint
 MAX_RULE_ITEMSET = 62
 # Occurrences are checkpointed every this many levels.
 CHECKPOINT_EVERY = 4
+# Candidate pruning pays off once a level stands for this many basket
+# occurrences; below it, counting every extension directly is cheaper.
+PRUNE_MIN_OCCURRENCES = 5_000_000
 
 
 def _frequent(counts: DataFrame, thresholds, keys: list[str], min_support: float, threshold: str) -> DataFrame:
@@ -57,6 +61,7 @@ def frequent_itemsets_apriori(
     threshold: str = "count",
     max_len: int | None = None,
     basket_col: str | None = None,
+    prune_min_occurrences: int = PRUNE_MIN_OCCURRENCES,
 ) -> DataFrame:
     """Frequent itemsets ``([group], items, freq, n)`` of a basket table, level by level.
 
@@ -87,7 +92,7 @@ def frequent_itemsets_apriori(
         *g, F.array("_item").alias("items"), "freq", "_n"
     )
     level1 = level1.persist()
-    n_level = level1.count()
+    n_level, occurrences = _size(level1)
     results = [level1]
     if max_len == 1 or n_level == 0:
         tagged.unpersist()
@@ -116,26 +121,26 @@ def frequent_itemsets_apriori(
             F.concat("_set", F.array("_item")).alias("_set"),
             F.slice("_tail", F.col("_pos") + 2, F.size("_tail")).alias("_tail"),
         )
-        if k >= 2:
+        stale_candidates = None
+        if k >= 2 and occurrences >= prune_min_occurrences:
             # Only extensions whose every k-subset is frequent can be frequent.
-            cand, n_cand = _candidates(results[-1], g, k)
+            # Candidates read the level three times; a checkpointed copy keeps
+            # later plans from growing with every level.
+            cand, n_cand = _candidates(checkpoint(results[-1]), g, k)
             if n_cand == 0:
                 break
             ext = join_small(ext, cand, g + ["_set"], "left_semi", known_rows=n_cand)
             stale_candidates = cand
-        else:
-            stale_candidates = None
         counts = ext.groupBy(*g, "_set").agg(F.count(F.lit(1)).alias("freq"))
-        # Candidates read each level three times; checkpointing the small
-        # level keeps later plans from growing with every level.
-        level = checkpoint(
-            _frequent(counts, thresholds, g, min_support, threshold).select(*g, F.col("_set").alias("items"), "freq", "_n")
-        )
-        n_level = level.count()
+        level = _frequent(counts, thresholds, g, min_support, threshold).select(
+            *g, F.col("_set").alias("items"), "freq", "_n"
+        ).persist()
+        n_level, occurrences = _size(level)
         previous.unpersist()
         if stale_candidates is not None:
             stale_candidates.unpersist()
         if n_level == 0:
+            level.unpersist()
             break
         results.append(level)
         k += 1
@@ -152,6 +157,12 @@ def frequent_itemsets_apriori(
     return _union(results, g)
 
 
+def _size(level: DataFrame) -> tuple[int, int]:
+    """Rows of a level and the basket occurrences they stand for (the sum of freq), in one job."""
+    row = level.agg(F.count(F.lit(1)).alias("n"), F.sum("freq").alias("occ")).first()
+    return int(row["n"]), int(row["occ"] or 0)
+
+
 def _candidates(level: DataFrame, g: list[str], k: int) -> tuple[DataFrame, int]:
     """Candidate (k+1)-itemsets from frequent k-itemsets (k >= 2), as ``([group], _set)``.
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basketlab.operators import graph, itemsets
 from basketlab.plans.common import copurchase_pairs, description_baskets, description_itemsets

@@ -7,7 +7,6 @@ import math
 import duckdb
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from basketlab.plans import approx, stores
 
