@@ -38,10 +38,12 @@ def basket_size_forest(spark: SparkSession, data_dir: str, model_dir: str | None
     """Fit the basket-size forest, save it, score one probe point and score the training rows."""
     rows = checkpoint(models.forest_rows(stores.training_table(_pos(spark, data_dir))))
     model = models.fit_basket_size_forest(rows)
-    model.write().overwrite().save(model_dir or fresh_dir(spark, "basket_size_forest"))
+    path = model_dir or fresh_dir(spark, "basket_size_forest")
+    model.write().overwrite().save(f"{path}/model")
+    # The probe point's prediction is kept next to the model as a quick check of a reload.
     alias, month, deals = FOREST_PROBE
     probe = spark.createDataFrame([(alias, month, deals)], "store_alias int, monthnum int, num_deals bigint")
-    models.score_basket_size(model, probe).select("prediction").first()
+    models.score_basket_size(model, probe).write.mode("overwrite").parquet(f"{path}/probe")
     scored = models.score_basket_size(model, rows)
     return scored.select("pos_transaction_id", "store_id", "date", "basket_size", "prediction")
 

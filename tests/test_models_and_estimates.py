@@ -18,6 +18,11 @@ def test_forest_predictions_within_label_range(spark, sf001, tmp_out):
     assert len(rows) > 0 and all(r.prediction is not None for r in rows)
     assert min(labels) - 1e-9 <= min(r.prediction for r in rows)
     assert max(r.prediction for r in rows) <= max(labels) + 1e-9
+    from pyspark.ml import PipelineModel
+
+    probe = spark.read.parquet(tmp_out + "/forest/probe")
+    again = PipelineModel.load(tmp_out + "/forest/model").transform(probe.drop("prediction"))
+    assert again.first().prediction == pytest.approx(probe.first().prediction)
 
 
 def test_store_clusters_assign_nearest_centre(spark, sf001, tmp_out):
