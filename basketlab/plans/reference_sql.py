@@ -295,13 +295,17 @@ SELECT v AS item, component, count(*) OVER (PARTITION BY component) AS component
 """
 
 _INVOICE_COLS = "invoice_no, stock_code, description, quantity, invoice_date, invoice_date_ws"
+# Arrival times as plain UTC timestamps, the way Spark returns them.
+_LOADED_AT = "timezone('UTC', loaded_at)"
 
 STAGE_INVOICES_SQL = f"""
-SELECT {_INVOICE_COLS}, {_weekday('invoice_date_ws')} AS weekday, customer_id, country, loaded_at
+SELECT {_INVOICE_COLS}, {_weekday('invoice_date_ws')} AS weekday, customer_id, country, {_LOADED_AT} AS loaded_at
 FROM invoice_lines
 """
 
-DEDUPE_INVOICE_LINES_SQL = "SELECT DISTINCT * FROM invoice_lines"
+DEDUPE_INVOICE_LINES_SQL = (
+    f"SELECT DISTINCT {_INVOICE_COLS}, customer_id, country, {_LOADED_AT} AS loaded_at FROM invoice_lines"
+)
 
 INVALID_INVOICE_DATES_SQL = """
 WITH v AS (
@@ -315,13 +319,14 @@ WITH v AS (
     FROM invoice_lines
 )
 SELECT invoice_no, stock_code, description, quantity, invoice_date, invoice_date_ws, customer_id, country,
-       loaded_at, CASE WHEN NOT day_ok AND NOT time_ok THEN 'both' WHEN NOT day_ok THEN 'day' ELSE 'time' END AS reason
+       timezone('UTC', loaded_at) AS loaded_at,
+       CASE WHEN NOT day_ok AND NOT time_ok THEN 'both' WHEN NOT day_ok THEN 'day' ELSE 'time' END AS reason
 FROM v WHERE NOT day_ok OR NOT time_ok
 """
 
-INVOICE_PREVIEW_SQL = """
+INVOICE_PREVIEW_SQL = f"""
 SELECT CAST(row_number() OVER w AS INTEGER) AS rank, invoice_no, stock_code, description, quantity, invoice_date,
-       invoice_date_ws, customer_id, country, loaded_at
+       invoice_date_ws, customer_id, country, {_LOADED_AT} AS loaded_at
 FROM invoice_lines
 WINDOW w AS (ORDER BY loaded_at NULLS FIRST, invoice_no NULLS FIRST, stock_code NULLS FIRST,
              description NULLS FIRST, quantity NULLS FIRST, invoice_date NULLS FIRST,
@@ -472,8 +477,8 @@ FROM store_departments
 
 STREAM_PRODUCT_LINE_COUNTS_SQL = "SELECT description, count(quantity) AS qcount FROM invoice_lines GROUP BY description"
 
-STREAM_BASKET_UPSERT_SQL = """
-SELECT invoice_no, list_sort(list_distinct(list(description))) AS items, max(loaded_at) AS last_loaded_at
+STREAM_BASKET_UPSERT_SQL = f"""
+SELECT invoice_no, list_sort(list_distinct(list(description))) AS items, max({_LOADED_AT}) AS last_loaded_at
 FROM invoice_lines GROUP BY invoice_no
 """
 
