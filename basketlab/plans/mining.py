@@ -107,3 +107,21 @@ def apriori_rules_by_description(spark: SparkSession, data_dir: str) -> DataFram
 def apriori_rules_low_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rules from description baskets at support 0.002, confidence 0.002, lift 1.2."""
     return apriori.apriori_rules(description_baskets(spark, data_dir), 0.002, 0.002, 1.2, 2, basket_col="invoice_no")
+
+
+def rule_coverage_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each country's invoices that get at least one recommendation from the description rules.
+
+    An invoice belongs to the smallest non-NULL country on its lines (NULL
+    when none); rules are those of :func:`description_rules`.
+    """
+    lines = invoice_lines(spark, data_dir)
+    baskets = checkpoint(build_baskets(lines.select("invoice_no", "description"), "invoice_no", "description"))
+    rules = mining.association_rules(baskets, EXPLORE_SUPPORT, 0.1, basket_col="invoice_no")
+    recs = mining.recommend(baskets, rules, "invoice_no")
+    countries = lines.groupBy("invoice_no").agg(F.min("country").alias("country"))
+    joined = recs.join(countries, "invoice_no")
+    return joined.groupBy("country").agg(
+        F.count(F.lit(1)).alias("invoices"),
+        F.count_if(F.size("prediction") > 0).alias("covered"),
+    ).select("country", "invoices", "covered", (F.col("covered") / F.col("invoices").cast("double")).alias("coverage"))

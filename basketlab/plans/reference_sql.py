@@ -514,6 +514,18 @@ FROM invoice_lines GROUP BY description
 HAVING count(*) FILTER (WHERE starts_with(invoice_no, 'C')) > 0
 """
 
+RULE_COVERAGE_BY_COUNTRY_SQL = (
+    _mined(_D, 0.002) + "," + _one_consequent_rules(0.1) + ", kept AS (" + _rule_select(0.1) + "),"
+    + "recs AS (" + _recommend_select() + "),"
+    + """
+countries AS (SELECT invoice_no, min(country) AS country FROM invoice_lines GROUP BY invoice_no)
+SELECT c.country, count(*) AS invoices, count(*) FILTER (WHERE len(r.prediction) > 0) AS covered,
+       CAST(count(*) FILTER (WHERE len(r.prediction) > 0) AS DOUBLE) / count(*) AS coverage
+FROM recs r JOIN countries c USING (invoice_no)
+GROUP BY c.country
+"""
+)
+
 REFERENCE_SQL: dict[str, str] = {
     "top_itemsets_by_description": TOP_ITEMSETS_BY_DESCRIPTION_SQL,
     "frequent_itemsets_by_description": FREQUENT_ITEMSETS_BY_DESCRIPTION_SQL,
@@ -580,4 +592,5 @@ REFERENCE_SQL: dict[str, str] = {
     "merge_invoice_loads": MERGE_INVOICE_LOADS_SQL,
     "basket_stats_by_weekday": BASKET_STATS_BY_WEEKDAY_SQL,
     "returns_by_product": RETURNS_BY_PRODUCT_SQL,
+    "rule_coverage_by_country": RULE_COVERAGE_BY_COUNTRY_SQL,
 }
