@@ -118,6 +118,7 @@ def score_point(model: KMeansModel, spark, lighting: float, snowthrower: float,
 
 __all__ = [
     "assign_clusters",
+    "cluster_profiles",
     "centres_table",
     "cluster_sizes",
     "fit_basket_size_forest",
@@ -127,3 +128,24 @@ __all__ = [
     "score_point",
     "store_points",
 ]
+
+
+def cluster_profiles(assigned: DataFrame, features: DataFrame) -> DataFrame:
+    """Per cluster: stores and the mean of each department count, to label clusters.
+
+    ``assigned`` is :func:`assign_clusters` output and ``features`` the
+    department features; stores without a cluster are left out.
+    """
+    points = features.where(F.col("features").isNotNull()).select(
+        "store_id",
+        F.col("features")[0].alias("lighting"),
+        F.col("features")[1].alias("snowthrower"),
+        F.col("features")[2].alias("golf"),
+    )
+    joined = assigned.where(F.col("cluster_id").isNotNull()).select("store_id", "cluster_id").join(points, "store_id")
+    return joined.groupBy("cluster_id").agg(
+        F.count(F.lit(1)).alias("stores"),
+        F.avg("lighting").alias("mean_lighting"),
+        F.avg("snowthrower").alias("mean_snowthrower"),
+        F.avg("golf").alias("mean_golf"),
+    )

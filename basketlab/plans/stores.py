@@ -74,3 +74,10 @@ def score_new_store(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = checkpoint(_departments(spark, data_dir))
     model = models.fit_store_clusters(models.store_points(feats))
     return models.score_point(model, spark, *NEW_STORE_COUNTS)
+
+
+def store_cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the store clusters and report each cluster's size and mean department counts."""
+    feats = checkpoint(_departments(spark, data_dir))
+    model = models.fit_store_clusters(models.store_points(feats))
+    return models.cluster_profiles(models.assign_clusters(model, feats), feats)

@@ -110,3 +110,25 @@ def test_approx_frequent_items_cover_the_frequent_ones(spark, sf001, con):
         "SELECT description, count(DISTINCT invoice_no) FROM invoice_lines WHERE description IS NOT NULL GROUP BY 1"
     ).fetchall() if c >= 0.01 * n}
     assert frequent <= got and len(got) <= 100
+
+
+def test_cluster_profiles_match_their_members(spark, sf001):
+    from basketlab.operators import models
+    from basketlab.operators.stores import department_features
+    from basketlab.sources.tables import read_table
+
+    feats = department_features(read_table(spark, sf001, "store_departments")).cache()
+    model = models.fit_store_clusters(models.store_points(feats))
+    assigned = models.assign_clusters(model, feats)
+    profiles = {r.cluster_id: r for r in models.cluster_profiles(assigned, feats).collect()}
+    members = {}
+    vecs = {r.store_id: r.features for r in feats.collect()}
+    for r in assigned.collect():
+        if r.cluster_id is not None:
+            members.setdefault(r.cluster_id, []).append(vecs[r.store_id])
+    assert set(profiles) == set(members)
+    for cid, pts in members.items():
+        p = profiles[cid]
+        assert p.stores == len(pts)
+        means = np.mean(np.array(pts), axis=0)
+        assert [p.mean_lighting, p.mean_snowthrower, p.mean_golf] == pytest.approx(list(means))
