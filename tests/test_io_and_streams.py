@@ -141,3 +141,27 @@ def test_load_merge_is_idempotent(spark, tmp_out):
     assert loads.apply_loads(lines, table, reg) == 0
     assert loads.apply_loads(lines, table, reg, days=[day2]) == 0
     assert loads.read_staged(spark, table).count() == 3
+
+
+def test_sql_sources(spark, tmp_out):
+    df = spark.createDataFrame([("a", 1), ("b", 2), ("a", 3)], "k string, v int")
+    got = files.sql_over_view(df, "lines_view", "SELECT k, sum(v) AS s FROM lines_view GROUP BY k")
+    assert sorted(map(tuple, got.collect())) == [("a", 4), ("b", 2)]
+    path = os.path.join(tmp_out, "p")
+    files.write_parquet(df, path)
+    assert files.sql_over_parquet(spark, path, "count(*) AS n").first().n == 3
+    from basketlab.sources.tables import read_table
+
+    assert read_table(spark, "", "lines_view").count() == 3
+
+
+def test_text_and_string_csv_readers(spark, tmp_out):
+    path = os.path.join(tmp_out, "x.csv")
+    with open(path, "w") as f:
+        f.write('a,b\n1,"x, y"\n2,\n')
+    rows = files.read_csv_strings(spark, path).collect()
+    assert [tuple(r) for r in rows] == [("1", "x, y"), ("2", None)]
+    assert files.read_csv_strings(spark, path).schema.simpleString() == "struct<a:string,b:string>"
+    assert files.read_lines(spark, path).count() == 3
+    typed = files.read_csv_inferred(spark, path).schema.simpleString()
+    assert typed == "struct<a:int,b:string>"
