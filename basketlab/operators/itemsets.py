@@ -69,11 +69,15 @@ def _item_stats(sets: DataFrame) -> DataFrame:
 
 
 def _first_items(pairs: DataFrame) -> DataFrame:
+    """Distinct ``src`` values of a pair list, or of a ``(src)`` table of first items."""
     return pairs.select(F.col("src").alias("item")).distinct()
 
 
 def item_itemset_share(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """For each ``src`` of a pair list: itemsets containing it / all itemsets (0 if none)."""
+    """For each ``src`` of a pair list: itemsets containing it / all itemsets (0 if none).
+
+    ``pairs`` may be the pair list or just its first items (see ``graph.pair_sources``).
+    """
     total = sets.agg(F.count(F.lit(1))).scalar()
     joined = _first_items(pairs).join(_item_stats(sets), "item", "left")
     share = F.when(total > 0, F.coalesce("sets_with_item", F.lit(0)) / total.cast("double")).otherwise(F.lit(0.0))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlab.operators import graph, itemsets
-from basketlab.plans.common import copurchase_pairs, description_baskets, description_itemsets
-from basketlab.session import fresh_dir
+from basketlab.operators.mining import frequent_itemsets
+from basketlab.plans.common import EXPLORE_SUPPORT, copurchase_pairs, description_baskets, description_itemsets
+from basketlab.session import checkpoint, fresh_dir
 from basketlab.sources.files import read_itemsets, read_pairs, write_itemsets, write_pairs
 
 # Product and text used by the itemset look-ups.
@@ -34,13 +35,13 @@ def pair_list_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def edge_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct vertices of the co-purchase pair list."""
-    return graph.edge_vertices(copurchase_pairs(spark, data_dir))
+    """Distinct vertices of the co-purchase pair list (items of baskets with two or more items)."""
+    return graph.pair_vertices(description_baskets(spark, data_dir))
 
 
 def pair_graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Co-purchase vertices numbered from 0 in name order."""
-    return graph.number_vertices(copurchase_pairs(spark, data_dir))
+    return graph.number_vertex_table(graph.pair_vertices(description_baskets(spark, data_dir)))
 
 
 def pair_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,16 +79,23 @@ def items_to_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return itemsets.items_to_itemsets(description_itemsets(spark, data_dir))
 
 
+def _sources_and_itemsets(spark: SparkSession, data_dir: str):
+    """First items of the pair list and the frequent itemsets, from one basket table."""
+    baskets = checkpoint(description_baskets(spark, data_dir))
+    sets = frequent_itemsets(baskets, EXPLORE_SUPPORT, basket_col="invoice_no")
+    return graph.pair_sources(baskets), sets
+
+
 def item_itemset_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return itemsets.item_itemset_share(copurchase_pairs(spark, data_dir), description_itemsets(spark, data_dir))
+    return itemsets.item_itemset_share(*_sources_and_itemsets(spark, data_dir))
 
 
 def item_multi_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return itemsets.item_multi_share(copurchase_pairs(spark, data_dir), description_itemsets(spark, data_dir))
+    return itemsets.item_multi_share(*_sources_and_itemsets(spark, data_dir))
 
 
 def item_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
-    return itemsets.item_occurrences(copurchase_pairs(spark, data_dir), description_itemsets(spark, data_dir))
+    return itemsets.item_occurrences(*_sources_and_itemsets(spark, data_dir))
 
 
 def itemsets_min_size(spark: SparkSession, data_dir: str) -> DataFrame:

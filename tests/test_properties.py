@@ -95,3 +95,13 @@ def test_apriori_groups_use_their_own_basket_counts(spark):
         ("B", ("x",)): (1, 2),
         ("B", ("x", "y")): (1, 2),
     }
+
+
+def test_pair_sources_and_vertices_equal_the_pair_list(spark):
+    rows = random_baskets(13, n=90) + [[], ["solo"]]
+    df = spark.createDataFrame([(str(i), b) for i, b in enumerate(rows)], "invoice_no string, items array<string>")
+    pairs = graph.basket_pairs(df)
+    assert sorted(r.src for r in graph.pair_sources(df).collect()) == sorted(
+        r.src for r in pairs.select("src").distinct().collect())
+    assert sorted(r.vertex for r in graph.pair_vertices(df).collect()) == sorted(
+        r.vertex for r in graph.edge_vertices(pairs).collect())
