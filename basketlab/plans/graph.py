@@ -21,10 +21,10 @@ def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def copurchase_pairs_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Distinct co-purchased pairs, exported as a CSV pair list; returns the pairs."""
-    pairs = copurchase_pairs(spark, data_dir)
-    write_pairs(pairs, out_dir or fresh_dir(spark, "copurchase_pairs"))
-    return pairs
+    """Distinct co-purchased pairs, exported as a CSV pair list; returns the exported rows."""
+    path = out_dir or fresh_dir(spark, "copurchase_pairs")
+    write_pairs(copurchase_pairs(spark, data_dir), path)
+    return read_pairs(spark, path)
 
 
 def pair_list_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
