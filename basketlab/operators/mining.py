@@ -104,20 +104,26 @@ def association_rules(baskets: DataFrame, min_support: float, min_confidence: fl
 
 
 def recommend(baskets: DataFrame, rules: DataFrame, basket_col: str = "invoice_no",
-              items_col: str = "items", salt_buckets: int = 16) -> DataFrame:
+              items_col: str = "items", salt_buckets: int = 16,
+              item_counts: DataFrame | None = None) -> DataFrame:
     """Consequents of every rule whose antecedent lies in the basket, less the basket's items.
 
     One row per basket: ``(basket, items, prediction)``, ``prediction``
-    sorted, ``[]`` when no rule applies.  Each rule is keyed on its first
-    antecedent item and joined to the baskets' membership rows on that item.
+    sorted, ``[]`` when no rule applies.  Each rule is keyed on one
+    antecedent item and joined to the baskets' membership rows on that item:
+    the rarest one when ``item_counts`` ``(item, freq)`` gives basket counts
+    (for example the single-item sets of the mining run), else the first.
     When the rule table is too big to broadcast, both sides are salted so a
     popular item does not send all its baskets to one task.
     """
-    keyed = rules.select(
-        F.col("antecedent")[0].alias("_key"),
-        F.col("antecedent").alias("_ante"),
-        F.explode("consequent").alias("_cons"),
-    )
+    if item_counts is None:
+        keyed = rules.select(
+            F.col("antecedent")[0].alias("_key"),
+            F.col("antecedent").alias("_ante"),
+            F.explode("consequent").alias("_cons"),
+        )
+    else:
+        keyed = _key_on_rarest_item(rules, item_counts)
     members = baskets.select(basket_col, items_col, F.explode(items_col).alias("_key"))
     if is_small(keyed, BROADCAST_ROW_LIMIT):
         matched = members.join(F.broadcast(keyed), "_key")
@@ -134,3 +140,14 @@ def recommend(baskets: DataFrame, rules: DataFrame, basket_col: str = "invoice_n
         items_col,
         F.coalesce("_pred", F.array().cast("array<string>")).alias("prediction"),
     )
+
+
+def _key_on_rarest_item(rules: DataFrame, item_counts: DataFrame) -> DataFrame:
+    """``(_key, _ante, _cons)``: rules keyed on the antecedent item held by the fewest baskets."""
+    per_item = rules.select(
+        F.col("antecedent").alias("_ante"), F.col("consequent").alias("_conss"), F.explode("antecedent").alias("_key")
+    )
+    counts = item_counts.select(F.col("item").alias("_key"), F.col("freq").alias("_n"))
+    scored = join_small(per_item, counts, "_key", "left")
+    rarest = scored.groupBy("_ante", "_conss").agg(F.min(F.struct(F.coalesce("_n", F.lit(0)), "_key")).alias("_best"))
+    return rarest.select(F.col("_best._key").alias("_key"), "_ante", F.explode("_conss").alias("_cons"))

@@ -61,8 +61,7 @@ def stock_code_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_code_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock codes recommended per invoice by the stock-code rules."""
     baskets = checkpoint(stock_code_baskets(spark, data_dir))
-    rules = mining.association_rules(baskets, 0.5, 0.6, basket_col="invoice_no")
-    return mining.recommend(baskets, rules, "invoice_no")
+    return _recommend_from(baskets, 0.5, 0.6)
 
 
 def description_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +72,15 @@ def description_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def description_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products recommended per invoice by the description rules."""
     baskets = checkpoint(description_baskets(spark, data_dir))
-    rules = mining.association_rules(baskets, EXPLORE_SUPPORT, 0.1, basket_col="invoice_no")
-    return mining.recommend(baskets, rules, "invoice_no")
+    return _recommend_from(baskets, EXPLORE_SUPPORT, 0.1)
+
+
+def _recommend_from(baskets: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
+    """Mine once, derive one-item-consequent rules and recommend, keying rules on their rarest item."""
+    sets = apriori.frequent_itemsets_apriori(baskets, min_support, threshold="count", basket_col="invoice_no")
+    rules = mining.single_consequent_rules(sets, min_confidence)
+    singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), "freq")
+    return mining.recommend(baskets, rules, "invoice_no", item_counts=singles)
 
 
 def country_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,8 +123,7 @@ def rule_coverage_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = invoice_lines(spark, data_dir)
     baskets = checkpoint(build_baskets(lines.select("invoice_no", "description"), "invoice_no", "description"))
-    rules = mining.association_rules(baskets, EXPLORE_SUPPORT, 0.1, basket_col="invoice_no")
-    recs = mining.recommend(baskets, rules, "invoice_no")
+    recs = _recommend_from(baskets, EXPLORE_SUPPORT, 0.1)
     countries = lines.groupBy("invoice_no").agg(F.min("country").alias("country"))
     joined = recs.join(countries, "invoice_no")
     return joined.groupBy("country").agg(

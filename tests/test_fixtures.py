@@ -218,3 +218,12 @@ def test_pos_training_table(spark):
     assert got == {1: ("0042", 5, 1, 11, 3), 2: ("0042", 4, 1, 12, 3), 3: ("0100", 2, 2, 1, 1), 4: ("7", 6, 3, 2, 1)}
     dates = {r.pos_transaction_id: r.date for r in stores.basket_sizes(pos).collect()}
     assert dates[4] == dt.date(2016, 2, 29)
+
+
+def test_recommendations_keyed_on_rarest_item_agree(baskets):
+    rules = mining.association_rules(baskets, 0.25, 0.6)
+    want = {r.invoice_no: r.prediction for r in mining.recommend(baskets, rules).collect()}
+    singles = mining.frequent_itemsets(baskets, 0.25).where(F.size("items") == 1).select(
+        F.col("items")[0].alias("item"), "freq")
+    got = {r.invoice_no: r.prediction for r in mining.recommend(baskets, rules, item_counts=singles).collect()}
+    assert got == want
