@@ -44,6 +44,17 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/basketlab/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df, name: str = "stage"):
+    """Cut the lineage of ``df`` by writing it as a Parquet table under the work folder and reading it back.
+
+    Unlike a checkpoint this computes ``df`` once, which matters where its
+    last stage is costly, and later reads take only the columns they need.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpoint(df):
     """Cut the lineage of ``df`` by writing it to the reliable checkpoint folder."""
     work_dir(df.sparkSession)
