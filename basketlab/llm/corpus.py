@@ -25,6 +25,11 @@ def _tokenizer_file(name: str) -> str:
         return file.read()
 
 
+def word_tokenizer() -> str:
+    """Definition of the word-based tokenizer that training sequences use."""
+    return _tokenizer_file("word_bpe_49k.json")
+
+
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document: counts per kind and spans as ``kind:start:end``."""
     found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
@@ -65,7 +70,7 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents cut and packed into sequences of at most 2048 tokens."""
     return packing.pack_examples(
-        read_table(spark, data_dir, "documents"), _tokenizer_file("word_bpe_49k.json"), with_ids=False
+        read_table(spark, data_dir, "documents"), word_tokenizer(), with_ids=False
     )
 
 

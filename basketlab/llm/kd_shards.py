@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from basketlab.session import stored
 
-BUCKETS = 512
+BUCKETS = 2048
 # A median is close enough when the undecided weight is this share of a leaf.
 TOLERANCE = 0.0005
 # Rows numbered together within a shard.
@@ -73,19 +73,17 @@ def _split_level(rows: DataFrame, nodes: list[Node], dims: list[str], spread: di
             current.withColumn("_at", position)
             .where((F.col("_at") >= start) & (F.col("_at") <= end))
             .groupBy("_node", F.floor((F.col("_at") - start) / step).alias("_bucket"))
-            .agg(F.sum("_weight").alias("w"), F.count("*").alias("n"))
+            .agg(F.sum("_weight").alias("w"), F.count("*").alias("n"), F.min("_at").alias("from"), F.max("_at").alias("to"))
             .collect()
         )
         for i in range(len(nodes)):
             if done[i]:
                 continue
-            buckets = sorted((r["_bucket"], float(r["w"]), r["n"]) for r in sums if r["_node"] == i)
-            for bucket, weight, count in buckets:
-                if below[i] + weight > goal[i] or (bucket, weight, count) == buckets[-1]:
+            buckets = sorted((r["from"], r["to"], float(r["w"]), r["n"]) for r in sums if r["_node"] == i)
+            for low[i], high[i], weight, count in buckets:
+                if below[i] + weight > goal[i] or high[i] == buckets[-1][1]:
                     break
                 below[i] += weight
-            base = low[i]
-            low[i], high[i] = base + bucket * width[i], min(high[i], base + (bucket + 1) * width[i] - 1)
             small = weight <= slack[i] or count == 1
             if small or low[i] == high[i] and value[i] == "_tie":
                 # The undecided rows go to the side that is then closer to its goal.

@@ -231,9 +231,12 @@ def pack_examples(
         rows: list[tuple] = []
 
         def batch() -> pa.RecordBatch:
-            columns = list(zip(*rows)) or [[]] * 8
+            columns = list(zip(*rows)) or [[]] * 9
             arrays = [pa.array(columns[0], id_type), *(pa.array(c, pa.int64()) for c in columns[1:8])]
-            arrays += [pa.array(columns[8], pa.list_(pa.int64()))] if with_ids else []
+            if with_ids:
+                ends = np.cumsum([0, *map(len, columns[8])]).astype(np.int32)
+                values = np.concatenate([np.zeros(0, "<u4"), *columns[8]]).view(np.int32)
+                arrays.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(values)))
             return pa.record_batch(arrays, names[: len(arrays)])
 
         for number, sequence in enumerate(pack(pieces(), limits, cut)):
@@ -258,5 +261,5 @@ def pack_examples(
 
     id_type = to_arrow_type(rows_in.schema["id"].dataType)
     kind = rows_in.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, " + ", ".join(f"{n} bigint" for n in names[1:8]) + (", ids array<bigint>" if with_ids else "")
+    schema = f"id {kind}, " + ", ".join(f"{n} bigint" for n in names[1:8]) + (", ids array<int>" if with_ids else "")
     return rows_in.mapInArrow(run, schema).withColumnRenamed("id", id_col)

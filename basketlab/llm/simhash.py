@@ -23,7 +23,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlab.llm.batches import text_slices, texts
@@ -146,3 +146,18 @@ def near_duplicates(
     ids = groups.groupBy("label").agg(F.min("first_id").alias("component_id"))
     by_fp = groups.join(ids, "label").select("fp", "component_id")
     return found.join(by_fp, "fp").select(F.col("id").alias(id_col), "fp", "component_id")
+
+
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **search) -> DataFrame:
+    """The row with the smallest id of each group of near-duplicates, with all its columns.
+
+    ``search`` are the remaining arguments of :func:`near_duplicates`.  Rows that
+    repeat an id count as one document, of which one row stays.  A row without an
+    id stays only if its group has no other.
+    """
+    groups = near_duplicates(docs, id_col, text_col, **search)
+    kept = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.struct(id_col).alias("_key")).distinct()
+    # The join leaves the rows of an id together and in order, so numbering them moves nothing.
+    copy = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
+    rows = docs.withColumn("_key", F.struct(id_col)).join(kept, "_key", "left_semi")
+    return rows.withColumn("_copy", copy).where("_copy = 1").select(*[F.col(f"`{c}`") for c in docs.columns])
