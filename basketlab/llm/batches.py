@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -43,3 +43,55 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Positions ``start, start + 1, ...`` of each run, one run after the other."""
     ends = np.cumsum(lengths)
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
+
+
+class IdMemory:
+    """Token ids of the strings that a Python worker has met, kept between its tasks.
+
+    Beyond ``most`` strings the half used least is forgotten, and encoded anew
+    when it returns.
+    """
+
+    def __init__(self, most: int):
+        self.most = most
+        self.number: dict[str, int] = {}
+        self.ids = np.zeros(0, np.int32)
+        self.length, self.uses = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self._start = np.zeros(0, np.int64)
+
+    def missing(self, strings: Iterable[str]) -> list[str]:
+        """Which strings are not known; makes room before a slice's new strings are encoded."""
+        if len(self.number) > self.most:
+            self._forget_half()
+        return [s for s in strings if s not in self.number]
+
+    def add(self, strings: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
+        """Remember new strings whose ids follow each other in ``ids``."""
+        self.number.update(zip(strings, range(len(self.number), len(self.number) + len(strings))))
+        self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
+        self.length = np.concatenate([self.length, lengths])
+        self.uses = np.concatenate([self.uses, np.zeros(len(lengths), np.int64)])
+        self._start = np.cumsum(self.length) - self.length
+
+    def _forget_half(self) -> None:
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[: len(self.uses) // 2])
+        names = list(self.number)
+        self.ids = self.ids[ragged(self._start[kept], self.length[kept])]
+        self.number = {names[i]: n for n, i in enumerate(kept.tolist())}
+        self.length, self.uses = self.length[kept], self.uses[kept] // 2
+        self._start = np.cumsum(self.length) - self.length
+
+    def numbers(self, strings: Iterable[str], count: int) -> np.ndarray:
+        return np.fromiter(map(self.number.__getitem__, strings), np.int64, count)
+
+    def look_up(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all numbered strings one after the other, and how many each has."""
+        self.uses += np.bincount(numbers, minlength=len(self.uses))
+        lengths = self.length[numbers]
+        return self.ids[ragged(self._start[numbers], lengths)], lengths
+
+
+def sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Sums of consecutive runs of ``values`` of the given lengths, empty ones included."""
+    ends, after = np.concatenate([[0], np.cumsum(values)]), np.cumsum(counts)
+    return ends[after] - ends[after - counts]

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlab.llm.batches import ragged, text_slices, texts, word_codes
+from basketlab.llm.batches import IdMemory, sums, text_slices, texts, word_codes
 
 # Examples waiting in a task; with more there is a better fit for each gap.
 WAITING = 2048
@@ -55,7 +55,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.forget()
+        self.memory = IdMemory(REMEMBERED)
 
     @classmethod
     def shared(cls, definition: str) -> WordTokenizer:
@@ -64,43 +64,25 @@ class WordTokenizer:
             cls._shared[definition] = cls(definition)
         return cls._shared[definition]
 
-    def forget(self) -> None:
-        self.number: dict[str, int] = {}
-        self.ids, self.start, self.length = np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
-        self.used = 0
-
     def _learn(self, words: list[str]) -> None:
         """Encode new words together and tell their tokens apart by position."""
+        ids, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
         for block in range(0, len(words), 2000):
             some = words[block : block + 2000]
             begins = np.cumsum([0, *(len(w) + 1 for w in some)])
             encoded = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
-            ids = np.array(encoded.ids, np.uint32)
             owner = np.searchsorted(begins, np.array([a for a, _ in encoded.offsets], np.int64), "right") - 1
-            lengths = np.bincount(owner, minlength=len(some)) if len(ids) else np.zeros(len(some), np.int64)
-            first = len(self.number)
-            while self.used + len(ids) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            while first + len(some) > len(self.start):
-                self.start, self.length = (np.concatenate([a, np.zeros_like(a)]) for a in (self.start, self.length))
-            self.ids[self.used : self.used + len(ids)] = ids
-            self.start[first : first + len(some)] = self.used + np.cumsum(lengths) - lengths
-            self.length[first : first + len(some)] = lengths
-            self.number.update(zip(some, range(first, first + len(some))))
-            self.used += len(ids)
+            ids.append(np.array(encoded.ids, np.int32))
+            counts.append(np.bincount(owner, minlength=len(some)))
+        self.memory.add(words, np.concatenate(ids), np.concatenate(counts))
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, and how many each text has."""
         counts, codes, vocabulary = word_codes(pc.ascii_split_whitespace(column))
         words = vocabulary.to_pylist()
-        if len(self.number) + len(words) > REMEMBERED:
-            self.forget()
-        self._learn([w for w in words if w not in self.number])
-        numbers = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))[codes]
-        lengths = self.length[numbers]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        after = np.cumsum(counts)
-        return self.ids[ragged(self.start[numbers], lengths)], ends[after] - ends[after - counts]
+        self._learn(self.memory.missing(words))
+        ids, lengths = self.memory.look_up(self.memory.numbers(words, len(words))[codes])
+        return ids, sums(lengths, counts)
 
 
 class Piece(NamedTuple):
