@@ -12,39 +12,44 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlab.llm.batches import ragged, text_slices, texts
+from basketlab.llm.batches import IdMemory, ragged, sums, text_slices, texts
 
 # White space in the Unicode sense, which the split pattern means by \s.
 SPACE = "\t\n\x0b\x0c\r \x85\xa0  -     　"
 # Words whose ids a Python worker remembers between tasks.
 REMEMBERED = 600_000
+# Text encoded at once: its distinct words are rows of one DuckDB query.
+SLICE_BYTES = 2 << 20
 
+# A pair's rank and position in one number, so that the smallest is the leftmost of lowest rank.
 CONTRACT = """
-WITH RECURSIVE state(word, pos, token) USING KEY (word, pos) AS (
-    SELECT word, pos, token FROM bytes
+WITH RECURSIVE state(word, tokens) USING KEY (word) AS (
+    SELECT word, list(token ORDER BY pos) FROM bytes GROUP BY word
     UNION
-    (WITH live AS (
-        SELECT r.* FROM recurring.state r WHERE r.token IS NOT NULL AND r.word IN (SELECT word FROM state)
-    ), pairs AS (
-        SELECT word, pos, token, lead(pos) OVER w AS next_pos, lead(token) OVER w AS next_token
-        FROM live WINDOW w AS (PARTITION BY word ORDER BY pos)
+    (WITH pairs AS (
+        SELECT word, unnest(tokens[:-2]) AS left_token, unnest(tokens[2:]) AS right_token,
+               unnest(range(1, len(tokens))) AS pos
+        FROM state
     ), best AS (
-        SELECT word, min({'merged': merged, 'pos': pos, 'next_pos': next_pos}) AS b
-        FROM pairs JOIN merges ON left_token = token AND right_token = next_token GROUP BY word
+        SELECT word, min((merged::BIGINT << 32) | pos) AS pair
+        FROM pairs JOIN merges USING (left_token, right_token) GROUP BY word
+    ), places AS (
+        SELECT word, (pair >> 32)::INT AS merged, pair & 4294967295 AS pos FROM best
     )
-    SELECT word, b.pos, b.merged FROM best UNION ALL SELECT word, b.next_pos, NULL FROM best)
+    SELECT word, tokens[:pos - 1] || [merged] || tokens[pos + 2:] FROM state JOIN places USING (word))
 )
-SELECT word, token FROM state WHERE token IS NOT NULL ORDER BY word, pos
+SELECT tokens FROM state ORDER BY word
 """
 
 DECODE = """
-SELECT string_agg(piece, '' ORDER BY pos) AS bytes
+SELECT array_to_string(list(piece ORDER BY pos), '') AS bytes
 FROM tokens JOIN pieces USING (token) GROUP BY text ORDER BY text
 """
 
@@ -72,7 +77,7 @@ class ByteBpe:
             [(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks],
             np.int32,
         ).reshape(-1, 3)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         given = pa.table(dict(zip(("left_token", "right_token", "merged"), merges.T.copy())))
         self.db.register("given", given)
         self.db.execute("CREATE TABLE merges AS FROM given")
@@ -81,7 +86,7 @@ class ByteBpe:
         self.db.register("given", given)
         self.db.execute("CREATE TABLE pieces AS FROM given")
         self.db.unregister("given")
-        self.forget()
+        self.words, self.run_ids = IdMemory(REMEMBERED), IdMemory(REMEMBERED)
 
     @classmethod
     def shared(cls, lines: list[str], pattern: str) -> ByteBpe:
@@ -91,44 +96,37 @@ class ByteBpe:
             cls._shared[key] = cls(lines, pattern)
         return cls._shared[key]
 
-    def forget(self) -> None:
-        self.words: dict[str, np.ndarray] = {}
-        self.run_ids: dict[str, np.ndarray] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        """Contract new words; those of similar length share a query, so that short ones need not wait."""
+    def _contract(self, words: list[str]) -> None:
+        """Encode new words; those of similar length share a query, so that short ones need not wait."""
         sizes: dict[int, list[str]] = {}
         for word in words:
             sizes.setdefault(max(5, len(word).bit_length()), []).append(word)
         for group in sizes.values():
-            for first in range(0, len(group), 50_000):
-                some = group[first : first + 50_000]
-                encoded = [w.encode() for w in some]
-                lengths = np.array([len(b) for b in encoded])
-                table = pa.table(
-                    {
-                        "word": np.repeat(np.arange(len(some), dtype=np.int32), lengths),
-                        "pos": ragged(np.zeros(len(some), np.int64), lengths).astype(np.int32),
-                        "token": self.single[np.frombuffer(b"".join(encoded), np.uint8)],
-                    }
-                )
-                self.db.register("bytes", table)
-                out = self.db.execute(CONTRACT).fetchnumpy()
-                ends = np.cumsum(np.bincount(out["word"], minlength=len(some)))
-                self.words.update(zip(some, np.split(np.asarray(out["token"], np.int32), ends[:-1])))
-
-    def encode(self, column: list[str]) -> list[np.ndarray]:
-        """Token ids of every text."""
-        if len(self.run_ids) > REMEMBERED:
-            self.forget()
+            encoded = [w.encode() for w in group]
+            lengths = np.array([len(b) for b in encoded])
+            table = pa.table(
+                {
+                    "word": np.repeat(np.arange(len(group), dtype=np.int32), lengths),
+                    "pos": ragged(np.zeros(len(group), np.int64), lengths).astype(np.int32),
+                    "token": self.single[np.frombuffer(b"".join(encoded), np.uint8)],
+                }
+            )
+            self.db.register("bytes", table)
+            tokens = self.db.sql(CONTRACT).to_arrow_table()["tokens"].combine_chunks()
+            self.words.add(group, np.asarray(tokens.flatten()), np.asarray(tokens.value_lengths(), np.int64))
+
+    def encode(self, column: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts one after the other, and how many each text has."""
         runs = [self.runs.findall(t) for t in column]
-        new = {r: self.split.findall(r) for r in set().union(*runs) - self.run_ids.keys()}
-        self._learn(list(set().union(*new.values()) - self.words.keys()))
-        none = np.zeros(0, np.int32)
-        for run, words in new.items():
-            self.run_ids[run] = self.words[words[0]] if len(words) == 1 else np.concatenate([self.words[w] for w in words])
-        look_up = self.run_ids.__getitem__
-        return [np.concatenate(list(map(look_up, r))) if r else none for r in runs]
+        new = self.run_ids.missing(set().union(*runs))
+        split = [self.split.findall(r) for r in new]
+        self._contract(self.words.missing(set().union(*split)))
+        counts = np.array([len(s) for s in split], np.int64)
+        ids, lengths = self.words.look_up(self.words.numbers(chain.from_iterable(split), counts.sum()))
+        self.run_ids.add(new, ids, sums(lengths, counts))
+        counts = np.array([len(r) for r in runs], np.int64)
+        ids, lengths = self.run_ids.look_up(self.run_ids.numbers(chain.from_iterable(runs), counts.sum()))
+        return ids, sums(lengths, counts)
 
     def decode(self, ids: pa.ListArray) -> list[bytes]:
         """Bytes of every id list; NULL for an id outside the vocabulary is not expected."""
@@ -145,10 +143,11 @@ class ByteBpe:
         return [next(found)[0].encode("latin-1") if n else b"" for n in lengths]
 
 
-def encode_texts(docs: DataFrame, ranks: list[str], pattern: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: list[str], pattern: str, id_col: str = "doc_id", text_col: str = "text", with_bytes: bool = False) -> DataFrame:
     """``(<id_col>, ids array<int>)`` for every whole text, without special tokens.
 
-    ``ranks`` are the lines of a rank file.  One row per input row; NULL and empty
+    ``ranks`` are the lines of a rank file.  ``with_bytes`` adds what the ids decode
+    to as ``bytes``, in the same pass.  One row per input row; NULL and empty
     texts have no ids.  A single word is contracted pair by pair, so a text that is
     one word of many thousand letters takes time with the square of its length.
     """
@@ -156,14 +155,15 @@ def encode_texts(docs: DataFrame, ranks: list[str], pattern: str, id_col: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = ByteBpe.shared(lines.value, pattern)
-        for part in text_slices(batches, "text"):
-            ids = coder.encode(texts(part, "text").to_pylist())
-            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-            values = pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32))
-            yield pa.record_batch([part["id"], pa.ListArray.from_arrays(pa.array(ends), values)], ["id", "ids"])
+        for part in text_slices(batches, "text", SLICE_BYTES):
+            ids, lengths = coder.encode(texts(part, "text").to_pylist())
+            ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))
+            decoded = [pa.array(coder.decode(lists), pa.binary())] if with_bytes else []
+            yield pa.record_batch([part["id"], lists, *decoded], ["id", "ids", "bytes"][: 2 + with_bytes])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>" + ", bytes binary" * with_bytes).withColumnRenamed("id", id_col)
 
 
 def decode_ids(tokens: DataFrame, ranks: list[str], pattern: str, ids_col: str = "ids", bytes_col: str = "bytes") -> DataFrame:

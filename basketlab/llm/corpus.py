@@ -119,8 +119,7 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Byte-level token ids of every document, decoded again; both as digests."""
     ranks = _tokenizer_file("byte_bpe_multi_50k.tiktoken").splitlines()
-    ids = byte_bpe.encode_texts(read_table(spark, data_dir, "documents"), ranks, WORDS)
-    return byte_bpe.decode_ids(ids, ranks, WORDS).select(
+    return byte_bpe.encode_texts(read_table(spark, data_dir, "documents"), ranks, WORDS, with_bytes=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
