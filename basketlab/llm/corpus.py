@@ -54,8 +54,7 @@ def _held_out(doc_id: str) -> Column:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """Model trained on the labelled documents that are not held out."""
-    known = labels.where(~_held_out("doc_id")).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return toxicity.train(docs.select("doc_id", "text").join(known, "doc_id"))
+    return toxicity.train(docs, labels.where(~_held_out("doc_id")))
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:

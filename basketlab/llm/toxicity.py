@@ -74,6 +74,17 @@ def subwords(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([*words, np.arange(len(sizes))]), (both >> np.uint64(47)).astype(np.int64)
 
 
+def _subwords_by_word(vocabulary: pa.Array, block: int = 20_000) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of all words' subwords, one word after the other, and how many each word has."""
+    buckets, pieces = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    for first in range(0, len(vocabulary), block):
+        part = vocabulary.slice(first, block)
+        word, bucket = subwords(part)
+        buckets.append(bucket[np.argsort(word, kind="stable")].astype(np.int32))
+        pieces.append(np.bincount(word, minlength=len(part)))
+    return np.concatenate(buckets), np.concatenate(pieces)
+
+
 def fit(column: pa.Array, toxic: np.ndarray, first_passages: int = 60_000, rounds: int = 20, rate: float = 0.3) -> ToxicityModel:
     """Train vectors and softmax on labelled texts.
 
@@ -90,9 +101,7 @@ def fit(column: pa.Array, toxic: np.ndarray, first_passages: int = 60_000, round
     first, passage, codes, vocabulary = passages(column)
     total = int(max(first[-1], passage[-1] if len(passage) else 0)) + 1
     text = np.searchsorted(first, np.arange(total), "right") - 1
-    word, bucket = subwords(vocabulary)
-    order = np.argsort(word, kind="stable")
-    bucket, pieces = bucket[order], np.bincount(word, minlength=len(vocabulary))
+    bucket, pieces = _subwords_by_word(vocabulary)
     at = np.cumsum(pieces) - pieces
     starts = np.searchsorted(passage, np.arange(total + 1))
 
@@ -167,22 +176,34 @@ def score_texts(model: ToxicityModel, column: pa.Array) -> np.ndarray:
     return 1 / (1 + np.exp(-np.maximum.reduceat(log_odds, first)))
 
 
-def train(examples: DataFrame, text_col: str = "text", label_col: str = "toxic", max_texts: int = 6000, max_bytes: int = 24 << 20) -> ToxicityModel:
+def train(
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "toxic",
+    max_texts: int = 6000,
+    max_bytes: int = 16 << 20,
+) -> ToxicityModel:
     """Fit the model on at most ``max_texts`` labelled texts of at most ``max_bytes`` together.
 
-    The sample is drawn by a hash of the text, so equal texts count once and a
-    rerun gives the same model.  Rows without a text or a label of 0 or 1 are
-    ignored; without any example every text gets a score of one half.
+    The sample is drawn by a hash of the id, so a rerun gives the same model.
+    Ids that are NULL, have no text or no label of 0 or 1 are ignored, and a
+    repeated id counts once, as toxic if any of its labels says so.  Without any
+    example every text gets a score of one half.
     """
-    rows = examples.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
-    keyed = rows.where("text is not null and label in (0, 1)").select("*", F.xxhash64("text").alias("key"))
-    # Sizes first: only the chosen texts travel.
-    sizes = keyed.groupBy("key").agg(F.max(F.octet_length("text")).alias("size")).orderBy("key").limit(max_texts).collect()
-    keys = [r["key"] for r, sum_ in zip(sizes, np.cumsum([r["size"] for r in sizes])) if sum_ <= max_bytes]
-    if not keys:
+    given = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+    known = given.where("id is not null and label in (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
+    drawn = known.orderBy(F.xxhash64("id"), "id").limit(max_texts)
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
+    # The drawn ids are few by definition, so broadcasting them leaves the texts where they are.
+    sizes = rows.join(F.broadcast(drawn), "id").groupBy("id").agg(F.max(F.octet_length("text")).alias("size"), F.max("label").alias("label")).orderBy(F.xxhash64("id"), "id").collect()
+    fitting = [(r["id"], r["label"]) for r, total in zip(sizes, np.cumsum([r["size"] for r in sizes])) if total <= max_bytes]
+    if not fitting:
         return fit(pa.array([], pa.string()), np.array([]))
-    sample = keyed.where(F.col("key") <= max(keys)).groupBy("key").agg(F.first("text").alias("text"), F.max("label").alias("label"))
-    found = sample.orderBy("key").toArrow()
+    kind = rows.schema["id"].dataType.simpleString()
+    chosen = docs.sparkSession.createDataFrame(fitting, f"id {kind}, label int")
+    found = rows.join(F.broadcast(chosen), "id").groupBy("id").agg(F.max("text").alias("text"), F.max("label").alias("label")).orderBy("id").toArrow()
     return fit(found["text"].combine_chunks(), np.asarray(found["label"]))
 
 
