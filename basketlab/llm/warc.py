@@ -54,15 +54,13 @@ def record(page_id: int | None, url: str | None, payload: bytes | None, size: in
 def build_dictionary(pages: DataFrame, date: str) -> bytes:
     """Dictionary from the records of at most 500 pages, up to 32 KB of each; empty without pages.
 
-    The pages are drawn from the whole table by a hash of their text.
+    The pages are drawn from the whole table by a hash of their id and address.
     """
-    sample = (
-        pages.select(F.expr(f"encode(substr(html, 1, {SAMPLE_BYTES}), 'utf-8')").alias("html"), "page_id", "url")
-        .where("html is not null")
-        .orderBy(F.xxhash64("html", "page_id"))
-        .limit(SAMPLE_PAGES)
-        .collect()
-    )
+    keyed = pages.where("html is not null").withColumn("key", F.xxhash64("page_id", "url"))
+    # Keys first: only the drawn pages travel.
+    drawn = [r["key"] for r in keyed.select("key").orderBy("key").limit(SAMPLE_PAGES).collect()]
+    start = F.encode(F.substring("html", 1, SAMPLE_BYTES), "utf-8").alias("html")
+    sample = keyed.where(F.col("key") <= max(drawn, default=0)).select("page_id", "url", start).limit(SAMPLE_PAGES).collect()
     records = [record(r["page_id"], r["url"], bytes(r["html"]), len(r["html"]), "A" * 32, None, date) for r in sample]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, records).as_bytes()
