@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DAY_TEXT_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-TIME_TEXT_PATTERN = r"^([0-9]{1,2}/[0-9]{1,2}/[0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
-DAY_ID_PATTERN = r"^[0-9]{8}$"
+DAY_TEXT_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+TIME_TEXT_PATTERN = r"^([0-9]{1,2}/[0-9]{1,2}/[0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z"
+DAY_ID_PATTERN = r"^[0-9]{8}\z"
 
 
 def _col(c) -> Column:

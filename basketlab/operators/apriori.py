@@ -1,18 +1,15 @@
 """Level-wise Apriori on Spark (Agrawal and Srikant, VLDB 1994) and rules from its itemsets.
 
-Each level keeps the occurrences ``(basket, itemset, tail)`` of frequent
+Frequent items are numbered once in code point order, and baskets are mined as
+numbers.  Each level keeps the occurrences ``(basket, itemset, tail)`` of frequent
 k-itemsets, where ``tail`` holds the basket's frequent items that sort after
 the itemset's last item.  Level k+1 extends every occurrence by one tail
-item, keeps extensions whose every k-subset is frequent (candidates built
-from the frequent k-itemsets alone), counts them per itemset (combined on the
-map side before the shuffle, so an itemset held by a third of all baskets
-still ships one partial count per task) and keeps the occurrences of the
-frequent ones.
+item, counts the extensions per itemset (combined on the map side before the
+shuffle, so an itemset held by a third of all baskets still ships one partial
+count per task) and keeps the occurrences of the frequent ones.
 Baskets are never crossed with candidate lists, and mining stops at the
-first empty level.  Candidate pruning is switched on once a level stands for
-many basket occurrences (small levels are cheaper to count outright).  Levels
-and occurrences are persisted, and occurrences are checkpointed to the shared
-folder every few levels to cut the lineage.
+first empty level.  Levels are small tables written to the shared work folder,
+so plans do not grow from level to level and nothing stays in memory afterwards.
 
 Supports can be tested two ways: ``"count"`` keeps freq >= ceil(s * N) and
 ``"fraction"`` keeps freq / N >= s, both in double precision.  With a
@@ -22,35 +19,13 @@ the same jobs, each against its own basket count.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlab.operators.sizing import join_small
-from basketlab.session import checkpoint
+from basketlab.session import stored
 
-# Largest itemset split into rules: masks are 64-bit integers.
-MAX_RULE_ITEMSET = 62
-# Occurrences are checkpointed every this many levels.
-CHECKPOINT_EVERY = 4
-# Candidate pruning pays off once a level stands for this many basket
-# occurrences; below it, counting every extension directly is cheaper.
-PRUNE_MIN_OCCURRENCES = 5_000_000
-
-
-def _frequent(counts: DataFrame, thresholds, keys: list[str], min_support: float, threshold: str) -> DataFrame:
-    """Counts that reach the support; ``thresholds`` is N (an int) or per-group ``(keys, _n)`` rows."""
-    s = F.lit(float(min_support)).cast("double")
-    if keys:
-        joined = join_small(counts, thresholds, keys)
-    else:
-        joined = counts.withColumn("_n", F.lit(int(thresholds)).cast("bigint"))
-    if threshold == "count":
-        keep = F.col("freq") >= F.ceil(s * F.col("_n"))
-    elif threshold == "fraction":
-        keep = (F.col("freq") / F.col("_n").cast("double")) >= s
-    else:
-        raise ValueError(f"threshold must be 'count' or 'fraction', not {threshold!r}")
-    return joined.where(keep)
+# Occurrences are written out every this many levels; in between they are cached.
+STORE_EVERY = 4
 
 
 def frequent_itemsets_apriori(
@@ -61,131 +36,80 @@ def frequent_itemsets_apriori(
     threshold: str = "count",
     max_len: int | None = None,
     basket_col: str | None = None,
-    prune_min_occurrences: int = PRUNE_MIN_OCCURRENCES,
+    min_count: int = 1,
 ) -> DataFrame:
     """Frequent itemsets ``([group], items, freq, n)`` of a basket table, level by level.
 
     ``items_col`` must hold each basket's distinct items (NULL-free); every
     row is one basket and counts toward N (``n``) of its group.
     ``basket_col`` names a key that is unique per basket (within a group);
-    without one, baskets are numbered and checkpointed so the numbers stay
-    fixed if a task is re-run.
+    without one, baskets are numbered and written out so the numbers stay
+    fixed if a task is re-run.  An itemset in fewer than ``min_count`` baskets
+    is never frequent.
     """
+    if threshold not in ("count", "fraction"):
+        raise ValueError(f"threshold must be 'count' or 'fraction', not {threshold!r}")
     g = [group_col] if group_col else []
     if basket_col:
-        tagged = baskets.select(*g, F.col(basket_col).alias("_bid"), F.col(items_col).alias("_items"))
-        if not baskets.is_cached:
-            tagged = tagged.persist()
-    else:
-        tagged = checkpoint(
-            baskets.select(*g, F.col(items_col).alias("_items")).withColumn("_bid", F.monotonically_increasing_id())
-        )
-    if g:
-        thresholds = tagged.groupBy(*g).agg(F.count(F.lit(1)).alias("_n")).persist()
-        thresholds.count()
+        tagged = baskets.select(*g, F.col(basket_col).alias("_bid"), F.col(items_col).alias("_items")).persist()
     else:
-        thresholds = tagged.count()
+        numbered = baskets.select(*g, F.col(items_col).alias("_items")).withColumn("_bid", F.monotonically_increasing_id())
+        tagged = stored(numbered, "baskets")
+    # One row per group.
+    totals = stored(tagged.groupBy(*g).agg(F.count(F.lit(1)).alias("_n")), "basket_counts")
+    total = None if g else totals.first()["_n"]
+
+    def frequent(counts: DataFrame) -> DataFrame:
+        known = counts.join(totals, g) if g else counts.withColumn("_n", F.lit(total).cast("bigint"))
+        s, n = F.lit(float(min_support)), F.col("_n").cast("double")
+        reached = F.col("freq") >= F.ceil(s * n) if threshold == "count" else F.col("freq") / n >= s
+        return known.where(reached & (F.col("freq") >= min_count))
 
     members = tagged.select("_bid", *g, F.explode("_items").alias("_item"))
-    counts1 = members.groupBy(*g, "_item").agg(F.count(F.lit(1)).alias("freq"))
-    level1 = _frequent(counts1, thresholds, g, min_support, threshold).select(
-        *g, F.array("_item").alias("items"), "freq", "_n"
+    single = stored(frequent(members.groupBy(*g, "_item").agg(F.count(F.lit(1)).alias("freq"))), "itemsets")
+    # At most (mean basket size / support) items of each group are frequent, so one task can number them.
+    names = stored(
+        single.select("_item").distinct().select("_item", F.row_number().over(Window.orderBy("_item")).alias("_no")), "items"
     )
-    level1 = level1.persist()
-    n_level, occurrences = _size(level1)
-    results = [level1]
-    if max_len == 1 or n_level == 0:
-        tagged.unpersist()
-        return _union(results, g)
-
-    frequent_items = level1.select(*g, F.col("items")[0].alias("_item"))
-    kept = join_small(members, frequent_items, g + ["_item"], "left_semi", known_rows=n_level)
-    fbaskets = kept.groupBy("_bid", *g).agg(F.sort_array(F.collect_list("_item")).alias("_fitems"))
-    occ = fbaskets.where(F.size("_fitems") >= 2).select(
-        "_bid", *g, F.posexplode("_fitems").alias("_pos", "_item"), "_fitems"
-    ).select(
-        "_bid",
-        *g,
-        F.array("_item").alias("_set"),
-        F.slice("_fitems", F.col("_pos") + 2, F.size("_fitems")).alias("_tail"),
-    ).where(F.size("_tail") > 0)
-    # Persisted lazily: the next level's count fills the cache.
-    occ = occ.persist()
-    previous = tagged
-
-    k = 1
-    while max_len is None or k < max_len:
-        ext = occ.select("_bid", *g, "_set", F.posexplode("_tail").alias("_pos", "_item"), "_tail").select(
+    results = [single.select(*g, F.array("_item").alias("items"), "freq", "_n")]
+    kept = members.join(single.select(*g, "_item").join(names, "_item"), [*g, "_item"])
+    of_basket = kept.groupBy("_bid", *g).agg(F.sort_array(F.collect_list("_no")).alias("_tail"))
+    occurrences = of_basket.where(F.size("_tail") > 1).select("_bid", *g, F.array().cast("array<int>").alias("_set"), "_tail").persist()
+    held, size = [tagged, occurrences], 1
+    while max_len is None or size <= max_len:
+        extended = occurrences.select("_bid", *g, "_set", F.posexplode("_tail").alias("_pos", "_no"), "_tail").select(
             "_bid",
             *g,
-            F.concat("_set", F.array("_item")).alias("_set"),
+            F.concat("_set", F.array("_no")).alias("_set"),
             F.slice("_tail", F.col("_pos") + 2, F.size("_tail")).alias("_tail"),
         )
-        stale_candidates = None
-        if k >= 2 and occurrences >= prune_min_occurrences:
-            # Only extensions whose every k-subset is frequent can be frequent.
-            # Candidates read the level three times; a checkpointed copy keeps
-            # later plans from growing with every level.
-            cand, n_cand = _candidates(checkpoint(results[-1]), g, k)
-            if n_cand == 0:
+        if size > 1:
+            counted = frequent(extended.groupBy(*g, "_set").agg(F.count(F.lit(1)).alias("freq")))
+            level = stored(counted, "itemsets")
+            # Counting has filled the cache of the current occurrences; nothing before them is read again.
+            while len(held) > 1:
+                held.pop(0).unpersist()
+            if level.isEmpty():
                 break
-            ext = join_small(ext, cand, g + ["_set"], "left_semi", known_rows=n_cand)
-            stale_candidates = cand
-        counts = ext.groupBy(*g, "_set").agg(F.count(F.lit(1)).alias("freq"))
-        level = _frequent(counts, thresholds, g, min_support, threshold).select(
-            *g, F.col("_set").alias("items"), "freq", "_n"
-        ).persist()
-        n_level, occurrences = _size(level)
-        previous.unpersist()
-        if stale_candidates is not None:
-            stale_candidates.unpersist()
-        if n_level == 0:
-            level.unpersist()
-            break
-        results.append(level)
-        k += 1
-        if max_len is not None and k >= max_len:
-            break
-        keys = level.select(*g, F.col("items").alias("_set"))
-        nxt = join_small(ext.where(F.size("_tail") > 0), keys, g + ["_set"], "left_semi", known_rows=n_level)
-        nxt = checkpoint(nxt) if k % CHECKPOINT_EVERY == 0 else nxt.persist()
-        previous, occ = occ, nxt
-    previous.unpersist()
-    occ.unpersist()
-    if g:
-        thresholds.unpersist()
+            results.append(_named(level, names, g))
+            extended = extended.join(level.select(*g, "_set"), [*g, "_set"], "left_semi")
+            if size == max_len:
+                break
+        following = extended.where(F.size("_tail") > 0)
+        occurrences = stored(following, "occurrences") if size % STORE_EVERY == 0 else following.persist()
+        held.append(occurrences)
+        size += 1
+    for table in held:
+        table.unpersist()
     return _union(results, g)
 
 
-def _size(level: DataFrame) -> tuple[int, int]:
-    """Rows of a level and the basket occurrences they stand for (the sum of freq), in one job."""
-    row = level.agg(F.count(F.lit(1)).alias("n"), F.sum("freq").alias("occ")).first()
-    return int(row["n"]), int(row["occ"] or 0)
-
-
-def _candidates(level: DataFrame, g: list[str], k: int) -> tuple[DataFrame, int]:
-    """Candidate (k+1)-itemsets from frequent k-itemsets (k >= 2), as ``([group], _set)``.
-
-    Two frequent k-itemsets sharing their first k-1 items make a candidate
-    (an equi-join on the prefix); candidates with an infrequent k-subset are
-    dropped.  Only frequent itemsets take part, so the tables stay small
-    next to the basket occurrences they filter.
-    """
-    parts = level.select(
-        *g, F.slice("items", 1, k - 1).alias("_pre"), F.element_at("items", k).alias("_last")
-    )
-    other = parts.select(*g, "_pre", F.col("_last").alias("_last2"))
-    cand = parts.join(other, g + ["_pre"]).where(F.col("_last") < F.col("_last2")).select(
-        *g, F.concat("_pre", F.array("_last", "_last2")).alias("_set")
-    )
-    # The subsets without _last or _last2 are the two joined itemsets; check the others.
-    dropped = cand.select(*g, "_set", F.posexplode(F.slice("_set", 1, k - 1)).alias("_drop", "_x")).select(
-        *g, "_set", F.expr("filter(_set, (x, i) -> i != _drop)").alias("_sub")
-    )
-    known = level.select(*g, F.col("items").alias("_sub"))
-    missing = dropped.join(known, g + ["_sub"], "left_anti").select(*g, "_set")
-    cand = cand.join(missing, g + ["_set"], "left_anti").persist()
-    return cand, cand.count()
+def _named(level: DataFrame, names: DataFrame, g: list[str]) -> DataFrame:
+    """Itemsets ``([group], items, freq, _n)`` with item texts in place of numbers."""
+    rows = level.select("*", F.explode("_set").alias("_no")).join(names, "_no")
+    items = F.sort_array(F.collect_list(F.struct("_no", "_item")))["_item"]
+    named = rows.groupBy(*g, "_set").agg(items.alias("items"), F.first("freq").alias("freq"), F.first("_n").alias("_n"))
+    return stored(named.select(*g, "items", "freq", "_n"), "itemsets")
 
 
 def _union(levels: list[DataFrame], g: list[str]) -> DataFrame:
@@ -210,9 +134,6 @@ def rules_from_itemsets(sets: DataFrame, min_confidence: float, min_lift: float
     The frequencies of X and Y come from joins to the itemset table, which
     holds every subset of a frequent itemset.
     """
-    too_big = sets.where(F.size("items") > MAX_RULE_ITEMSET)
-    if not too_big.isEmpty():
-        raise ValueError(f"itemsets above {MAX_RULE_ITEMSET} items cannot be split into rules")
     z = sets.where(F.size("items") >= min_length)
     masks = F.expr("sequence(CAST(1 AS BIGINT), shiftleft(CAST(1 AS BIGINT), size(items)) - 2)")
     splits = z.select(
@@ -223,10 +144,10 @@ def rules_from_itemsets(sets: DataFrame, min_confidence: float, min_lift: float
     )
     freq_x = sets.select(F.col("items").alias("antecedent"), F.col("freq").alias("_fx"))
     freq_y = sets.select(F.col("items").alias("consequent"), F.col("freq").alias("_fy"))
-    with_x = join_small(splits, freq_x, "antecedent")
+    with_x = splits.join(freq_x, "antecedent")
     conf = F.col("_fz") / F.col("_fx").cast("double")
     with_x = with_x.withColumn("confidence", conf).where(F.col("confidence") >= F.lit(float(min_confidence)))
-    with_y = join_small(with_x, freq_y, "consequent")
+    with_y = with_x.join(freq_y, "consequent")
     lift = F.col("confidence") / (F.col("_fy") / F.col("_n").cast("double"))
     out = with_y.withColumn("lift", lift)
     if min_lift is not None:

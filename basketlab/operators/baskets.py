@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.operators.numbering import number_rows
-from basketlab.operators.sizing import join_small
 
 
 def basket_items(lines: DataFrame, basket_col: str = "invoice_no", item_col: str = "stock_code") -> DataFrame:
@@ -67,12 +66,12 @@ def one_hot_baskets(lines: DataFrame, basket_col: str = "invoice_no", item_col:
 
     ``indices`` lists the vocabulary numbers of the basket's items in
     ascending order.  The vocabulary is numbered on the cluster and joined
-    to the membership rows; it is broadcast only when its measured size is small.
+    to the membership rows.
     """
     vocab = item_vocabulary(lines, item_col)
     size = vocab.agg(F.count(F.lit(1)).cast("int").alias("size"))
     members = lines.select(basket_col, F.col(item_col).alias("item")).distinct()
-    flagged = join_small(members, vocab, "item", "left")
+    flagged = members.join(vocab, "item", "left")
     per_basket = flagged.groupBy(basket_col).agg(
         F.sort_array(F.collect_list("index")).alias("indices")
     )

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.operators.apriori import frequent_itemsets_apriori
-from basketlab.operators.sizing import BROADCAST_ROW_LIMIT, is_small, join_small
 
 
 def _num_partitions(baskets: DataFrame, num_partitions: int | None) -> int:
@@ -73,7 +72,7 @@ def single_consequent_rules(sets: DataFrame, min_confidence: float) -> DataFrame
     split = z.select("_fz", "_n", F.filter("_z", lambda x: x != F.col("_y")).alias("antecedent"), "_y")
     freq_x = sets.select(F.col("items").alias("antecedent"), F.col("freq").alias("_fx"))
     freq_y = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("_y"), F.col("freq").alias("_fy"))
-    rules = join_small(join_small(split, freq_x, "antecedent"), freq_y, "_y")
+    rules = split.join(freq_x, "antecedent").join(freq_y, "_y")
     confidence = F.col("_fz") / F.col("_fx").cast("double")
     rules = rules.withColumn("confidence", confidence).where(F.col("confidence") >= F.lit(float(min_confidence)))
     return rules.select(
@@ -104,7 +103,7 @@ def association_rules(baskets: DataFrame, min_support: float, min_confidence: fl
 
 
 def recommend(baskets: DataFrame, rules: DataFrame, basket_col: str = "invoice_no",
-              items_col: str = "items", salt_buckets: int = 16,
+              items_col: str = "items",
               item_counts: DataFrame | None = None) -> DataFrame:
     """Consequents of every rule whose antecedent lies in the basket, less the basket's items.
 
@@ -113,8 +112,8 @@ def recommend(baskets: DataFrame, rules: DataFrame, basket_col: str = "invoice_n
     antecedent item and joined to the baskets' membership rows on that item:
     the rarest one when ``item_counts`` ``(item, freq)`` gives basket counts
     (for example the single-item sets of the mining run), else the first.
-    When the rule table is too big to broadcast, both sides are salted so a
-    popular item does not send all its baskets to one task.
+    Spark broadcasts the rules if they are small, and otherwise splits the
+    partition of a popular item.
     """
     if item_counts is None:
         keyed = rules.select(
@@ -125,12 +124,7 @@ def recommend(baskets: DataFrame, rules: DataFrame, basket_col: str = "invoice_n
     else:
         keyed = _key_on_rarest_item(rules, item_counts)
     members = baskets.select(basket_col, items_col, F.explode(items_col).alias("_key"))
-    if is_small(keyed, BROADCAST_ROW_LIMIT):
-        matched = members.join(F.broadcast(keyed), "_key")
-    else:
-        salted_rules = keyed.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-        salted_members = members.withColumn("_salt", F.pmod(F.xxhash64(basket_col), F.lit(salt_buckets)))
-        matched = salted_members.join(salted_rules, ["_key", "_salt"])
+    matched = members.join(keyed, "_key")
     hits = matched.where(
         (F.size(F.array_except("_ante", items_col)) == 0) & ~F.array_contains(items_col, F.col("_cons"))
     )
@@ -148,6 +142,6 @@ def _key_on_rarest_item(rules: DataFrame, item_counts: DataFrame) -> DataFrame:
         F.col("antecedent").alias("_ante"), F.col("consequent").alias("_conss"), F.explode("antecedent").alias("_key")
     )
     counts = item_counts.select(F.col("item").alias("_key"), F.col("freq").alias("_n"))
-    scored = join_small(per_item, counts, "_key", "left")
+    scored = per_item.join(counts, "_key", "left")
     rarest = scored.groupBy("_ante", "_conss").agg(F.min(F.struct(F.coalesce("_n", F.lit(0)), "_key")).alias("_best"))
     return rarest.select(F.col("_best._key").alias("_key"), "_ante", F.explode("_conss").alias("_cons"))

@@ -15,7 +15,8 @@ from basketlab.plans.common import (
     stock_code_baskets,
 )
 from basketlab.sources.invoice_text import parse_invoice_text
-from basketlab.session import checkpoint
+from basketlab.session import checkpoint, fresh_dir
+from basketlab.sources.files import write_parquet
 from basketlab.sources.tables import read_table
 from basketlab.functions.text import split_items
 
@@ -36,7 +37,8 @@ def text_export_top_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     An empty description field is the empty-string item here, as a text
     split would read it.
     """
-    rows, _ = parse_invoice_text(read_table(spark, data_dir, "invoice_text"), empty_description_as_null=False)
+    rows, rejects = parse_invoice_text(read_table(spark, data_dir, "invoice_text"), empty_description_as_null=False)
+    write_parquet(rejects, fresh_dir(spark, "invoice_text_quarantine"))
     baskets = build_baskets(rows, "invoice_no", "description")
     sets = mining.frequent_itemsets(baskets, EXPLORE_SUPPORT, basket_col="invoice_no")
     return itemsets.top_itemsets(sets, 3, 20)
@@ -84,12 +86,12 @@ def _recommend_from(baskets: DataFrame, min_support: float, min_confidence: floa
 
 
 def country_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Frequent description itemsets per customer country at 0.02 of that country's baskets."""
+    """Description itemsets per customer country in at least 0.02 of that country's baskets and two of them."""
     lines = invoice_lines(spark, data_dir).where(F.col("country").isNotNull())
     baskets = build_baskets(lines.select("country", "invoice_no", "description"),
                             "invoice_no", "description", group_cols=["country"])
     sets = apriori.frequent_itemsets_apriori(baskets, 0.02, group_col="country", threshold="count",
-                                             basket_col="invoice_no")
+                                             basket_col="invoice_no", min_count=2)
     return sets.select("country", "items", "freq")
 
 

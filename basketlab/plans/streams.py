@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketlab.plans.common import invoice_lines
 from basketlab.session import fresh_dir
+from basketlab.sources.tables import table_path
 from basketlab.streaming import invoices as streams
 from basketlab.streaming import loads
 
-_TABLE_FILE = "invoice_lines.parquet"
 
-
-def _source(spark, data_dir):
-    return streams.invoice_stream(spark, data_dir, file_glob=_TABLE_FILE)
+def _source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.invoice_stream(spark, table_path(data_dir, "invoice_lines"))
 
 
 def stream_stage_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +47,9 @@ def stream_daily_products(spark: SparkSession, data_dir: str) -> DataFrame:
     base = fresh_dir(spark, "stream_daily_products")
     q = streams.daily_products(_source(spark, data_dir), f"{base}/table", f"{base}/checkpoint")
     q.awaitTermination()
-    return streams.read_daily_products(spark, f"{base}/table")
+    final = streams.finalise_days(spark, f"{base}/table", f"{base}/final")
+    still_open = streams.read_daily_products(spark, f"{base}/table").join(final.select("day"), "day", "left_anti")
+    return final.unionByName(still_open)
 
 
 def merge_invoice_loads(spark: SparkSession, data_dir: str) -> DataFrame:

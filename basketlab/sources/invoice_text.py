@@ -32,7 +32,8 @@ FIELD_COLUMNS = [
 # a quote, no comma), or empty.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+|)'
 _RECORD = rf"^{_FIELD}(?:,{_FIELD})*+$"
-_FIELD_AT = rf"(?:^|,)({_FIELD})"
+# Fields of a line that a comma was put before, so that an empty first field counts.
+_FIELD_AT = rf",({_FIELD})"
 _WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 _OUTER_BLANKS = r"^[ \t\r\n]+|[ \t\r\n]+$"
 
@@ -58,7 +59,7 @@ def parse_invoice_text(
     staged = lines.select(F.col(value_col).alias("value"), line.alias("line")).filter(
         (F.col("line") != "") & (F.col("line") != INVOICE_TEXT_HEADER)
     )
-    raw = F.regexp_extract_all(F.col("line"), F.lit(_FIELD_AT), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(_FIELD_AT), 1)
     staged = staged.select("value", F.when(F.col("line").rlike(_RECORD), raw).alias("fields"))
     # Fields are unquoted before the numeric checks, so "12" reads as 12.
     staged = staged.select("value", "fields", F.transform("fields", _unquote).alias("cells"))

@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from basketlab.functions.dates import parse_invoice_day
 from basketlab.operators.reports import with_weekday
+from basketlab.streaming.keyed import merge_batch
 
 INVOICE_SCHEMA = (
     "invoice_no string, stock_code string, description string, quantity int, invoice_date string, "
@@ -24,15 +26,23 @@ INVOICE_SCHEMA = (
 LATENESS_DAYS = 8
 
 
-def invoice_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Invoice lines landing as Parquet files under ``source_dir`` (oldest files first)."""
-    r = spark.readStream.schema(INVOICE_SCHEMA)
-    if file_glob:
-        r = r.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        r = r.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return r.parquet(source_dir)
+# Files read in one batch, so that a backlog is worked off in steps.
+FILES_PER_BATCH = 1000
+
+
+def invoice_stream(spark: SparkSession, source: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """Invoice lines landing as Parquet files (oldest first).
+
+    ``source`` is a folder, one file, or a pattern of either; files in folders
+    below are read as well.
+    """
+    # Spark treats a plain path as a folder of partitions; a pattern may also name a file.
+    folder, _, name = source.rstrip("/").rpartition("/")
+    source = source if any(c in source for c in "*?[{") else f"{folder}/{{{name}}}"
+    reader = spark.readStream.schema(INVOICE_SCHEMA).options(
+        maxFilesPerTrigger=int(max_files_per_trigger), recursiveFileLookup=True
+    )
+    return reader.parquet(source)
 
 
 def _trigger(writer, available_now: bool):
@@ -56,40 +66,41 @@ def stage_invoices(stream: DataFrame, sink: str, checkpoint_dir: str, available_
 def product_line_counts(stream: DataFrame, sink: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Running count per description (NULL is a group) of lines carrying a quantity.
 
-    Every batch writes the groups it changed, with their new totals, into its
-    own batch folder; :func:`read_product_line_counts` keeps the latest total
-    per description.
+    The sink is a keyed table with one row per description, in which every batch
+    replaces the totals that it changed.
     """
     counts = stream.groupBy("description").agg(F.count("quantity").alias("qcount"))
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(_batch_dir(sink, batch_id))
+        merge_batch(df, sink, batch_id, "description", lambda rows: rows.groupBy("description").agg(F.max("qcount").alias("qcount")))
 
     w = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch)
     return _trigger(w, available_now).start()
 
 
 def read_product_line_counts(spark: SparkSession, sink: str) -> DataFrame:
-    updates = spark.read.parquet(sink)
-    return updates.groupBy("description").agg(F.max_by("qcount", "batch_id").cast("bigint").alias("qcount"))
+    return spark.read.parquet(sink).select("description", "qcount")
 
 
 def basket_upsert(stream: DataFrame, table: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Merge each batch of lines into a table of description baskets keyed by invoice.
 
-    A batch contributes, per invoice, the descriptions it carries and its
-    latest arrival time; the keyed table is the union of descriptions and the
-    maximum arrival time over all batches (:func:`read_baskets`).  Both merges
-    are idempotent and order-free, so late lines update existing baskets and
-    a replayed batch rewrites its own folder with the same rows.
+    An invoice's row holds all descriptions seen so far and the latest arrival
+    time.  Late lines update existing baskets, in any order.
     """
     per_batch = stream.select("invoice_no", "description", "loaded_at")
 
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("invoice_no").agg(
+            F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+            F.max("last_loaded_at").alias("last_loaded_at"),
+        )
+
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        merged = df.groupBy("invoice_no").agg(
+        new = df.groupBy("invoice_no").agg(
             F.collect_set("description").alias("items"), F.max("loaded_at").alias("last_loaded_at")
         )
-        merged.write.mode("overwrite").parquet(_batch_dir(table, batch_id))
+        merge_batch(new, table, batch_id, "invoice_no", merge)
 
     w = per_batch.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch)
     return _trigger(w, available_now).start()
@@ -97,41 +108,29 @@ def basket_upsert(stream: DataFrame, table: str, checkpoint_dir: str, available_
 
 def read_baskets(spark: SparkSession, table: str) -> DataFrame:
     """The keyed basket table: one row per invoice with merged ``items`` and ``last_loaded_at``."""
-    parts = spark.read.parquet(table)
-    return parts.groupBy("invoice_no").agg(
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-        F.max("last_loaded_at").alias("last_loaded_at"),
-    )
+    return spark.read.parquet(table).select("invoice_no", "items", "last_loaded_at")
 
 
 def daily_products(stream: DataFrame, sink: str, checkpoint_dir: str, available_now: bool = True,
                    lateness_days: int = LATENESS_DAYS) -> StreamingQuery:
-    """Distinct products per sale day, dropping lines that arrive after the day's bound.
+    """Products seen per sale day, without lines that arrive after the day's bound.
 
     A line is kept when its sale day is readable and it arrived at most
-    ``lateness_days`` days after the start of that day (UTC).  A watermark one
-    day beyond that bound lets the de-duplication state of a day go once the
-    day is final.  Each batch writes the number of (day, product) pairs it saw
-    first; :func:`read_daily_products` sums them per day.
+    ``lateness_days`` days after the start of that day (UTC).  Each batch writes its
+    distinct (day, product) pairs with their latest arrival; the pair of NULLs
+    stands for all lines that were not kept.  No state is held between batches, so
+    a wrong sale day cannot end the intake of others.
     """
     day = parse_invoice_day("invoice_date_ws")
-    bound = (F.unix_date(F.col("day")).cast("bigint") + lateness_days) * F.lit(86_400_000_000)
-    kept = (
-        stream.select(day.alias("day"), "description", "loaded_at")
-        .where(F.col("day").isNotNull() & F.col("description").isNotNull())
-        .where(F.unix_micros("loaded_at") <= bound)
-        .withColumn("event_time", F.timestamp_seconds(F.unix_date("day").cast("bigint") * 86_400))
-    )
-    firsts = kept.withWatermark("event_time", f"{lateness_days + 1} days").dropDuplicates(
-        ["event_time", "day", "description"]
-    )
+    bound = (F.unix_date(day).cast("bigint") + lateness_days) * F.lit(86_400_000_000)
+    kept = day.isNotNull() & F.col("description").isNotNull() & (F.unix_micros("loaded_at") <= bound)
+    lines = stream.select(F.when(kept, day).alias("day"), F.when(kept, F.col("description")).alias("description"), "loaded_at")
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        df.groupBy("day").agg(F.count(F.lit(1)).alias("new_products")).write.mode("overwrite").parquet(
-            _batch_dir(sink, batch_id)
-        )
+        pairs = df.groupBy("day", "description").agg(F.max("loaded_at").alias("last_loaded_at"))
+        pairs.write.mode("overwrite").parquet(_batch_dir(sink, batch_id))
 
-    w = firsts.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch)
+    w = lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch)
     return _trigger(w, available_now).start()
 
 
@@ -140,11 +139,22 @@ def read_daily_products(spark: SparkSession, sink: str, final_only: bool = False
     """Distinct products per day from a :func:`daily_products` sink.
 
     With ``final_only`` only days whose lateness bound has passed, measured
-    against the latest day seen, are returned; their counts can no longer change.
+    against the latest arrival, are returned; their counts can no longer change.
     """
-    parts = spark.read.parquet(sink)
-    out = parts.groupBy("day").agg(F.sum("new_products").cast("bigint").alias("products"))
+    pairs = spark.read.parquet(sink)
+    out = pairs.where("day is not null").groupBy("day").agg(F.count_distinct("description").alias("products"))
     if final_only:
-        latest = parts.agg(F.max("day")).scalar()
-        out = out.where(F.date_add("day", lateness_days + 1) <= latest)
+        latest = pairs.agg(F.unix_date(F.to_date(F.max("last_loaded_at") - F.expr("interval 1 microsecond")))).first()[0]
+        out = out.where(F.unix_date("day") + lateness_days <= F.lit(latest))
     return out
+
+
+def finalise_days(spark: SparkSession, sink: str, final: str, lateness_days: int = LATENESS_DAYS) -> DataFrame:
+    """Append the days that have become final to the table ``final``, each once, and return that table."""
+    days = read_daily_products(spark, sink, True, lateness_days)
+    try:
+        days = days.join(spark.read.parquet(final).select("day"), "day", "left_anti")
+    except AnalysisException:
+        pass  # The first days to become final.
+    days.write.mode("append").parquet(final)
+    return spark.read.parquet(final)

@@ -5,19 +5,18 @@ always share that day, so a batch only ever has to be compared with rows of
 the same day.  The table is partitioned by load month (few folders) and keeps
 ``load_day`` as a column, so the comparison reads only the batch's month
 folders and, through Parquet statistics, only the row groups of its days.  A
-registry records the days applied; re-applying a day, or any set of days,
-inserts nothing new.
+registry records when a day was applied; it never hides lines, as equal rows
+are found by comparison.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from basketlab.functions.dates import load_day
 from basketlab.operators.reports import with_weekday
-from basketlab.operators.sizing import join_small
 from basketlab.sources.tables import INVOICE_COLUMNS
 
 STAGED_COLUMNS = INVOICE_COLUMNS[:6] + ["weekday"] + INVOICE_COLUMNS[6:]
@@ -31,33 +30,22 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def applied_days(spark: SparkSession, registry: str) -> DataFrame | None:
-    """Days already applied: ``(load_day, rows_inserted, applied_at)``, or None before the first load."""
+    """Days already applied: ``(load_day, applied_at)``, or None before the first load."""
     return _read_or_none(spark, registry)
 
 
-def _rows_on_days(spark: SparkSession, table: str, days: list, months: list) -> int:
-    existing = _read_or_none(spark, table)
-    if existing is None:
-        return 0
-    return existing.where(F.col("load_month").isin(months) & F.col("load_day").isin(days)).count()
-
-
 def apply_loads(lines: DataFrame, table: str, registry: str, days: list | None = None) -> int:
-    """Insert the lines of pending load days that the table does not hold yet.
+    """Insert the lines that the table does not hold yet.
 
     ``days`` limits the batch to some load days (``datetime.date`` values);
-    by default every day not in the registry is applied, all in one job,
-    each day still compared only with rows of the same day.  Returns the
+    by default all are applied in one job, each day compared only with rows of
+    the same day.  A day may come again with new lines, which are then inserted.  Returns the
     number of rows inserted.
     """
     spark = lines.sparkSession
     staged = with_weekday(lines.select(*INVOICE_COLUMNS)).withColumn("load_day", load_day("loaded_at"))
     if days is not None:
         staged = staged.where(F.col("load_day").isin(list(days)))
-    done = applied_days(spark, registry)
-    if done is not None:
-        # One row per calendar day: a bounded table.
-        staged = join_small(staged, done.select("load_day").distinct(), "load_day", "left_anti")
     # The batch's days, at most one per calendar day, are planned on the driver.
     batch_days = sorted(r.load_day for r in staged.select("load_day").distinct().collect() if r.load_day)
     if not batch_days:
@@ -69,13 +57,13 @@ def apply_loads(lines: DataFrame, table: str, registry: str, days: list | None =
         same_days = existing.where(F.col("load_month").isin(months) & F.col("load_day").isin(batch_days))
         cond = [pending[c].eqNullSafe(same_days[c]) for c in STAGED_COLUMNS + ["load_day"]]
         pending = pending.join(same_days, cond, "left_anti")
-    before = _rows_on_days(spark, table, batch_days, months)
+    written = Observation()
+    pending = pending.observe(written, F.count(F.lit(1)).alias("rows"))
     # Rebalance by day so each file holds few days; AQE splits a heavy day.
     pending.hint("rebalance", "load_day").write.mode("append").partitionBy("load_month").parquet(table)
-    inserted = _rows_on_days(spark, table, batch_days, months) - before
     recorded = spark.createDataFrame([(d,) for d in batch_days], "load_day date")
     recorded.select("load_day", F.current_timestamp().alias("applied_at")).write.mode("append").parquet(registry)
-    return int(inserted)
+    return int(written.get["rows"])
 
 
 def read_staged(spark: SparkSession, table: str) -> DataFrame:

@@ -76,13 +76,20 @@ def test_recommendations(baskets):
     assert got == {"1": [], "2": ["jam"], "3": [], "4": ["mug"], "5": ["tea"], "6": [], "7": ["jam"], "8": []}
 
 
-def test_recommendations_salted_join_agrees(baskets, monkeypatch):
-    """The shuffle path used for large rule tables gives the same answer."""
+def test_mining_leaves_nothing_in_memory(spark, baskets):
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
     rules = mining.association_rules(baskets, 0.25, 0.6)
-    want = {r.invoice_no: r.prediction for r in mining.recommend(baskets, rules).collect()}
-    monkeypatch.setattr(mining, "is_small", lambda df, limit=0: False)
-    got = {r.invoice_no: r.prediction for r in mining.recommend(baskets, rules, salt_buckets=3).collect()}
-    assert got == want
+    mining.recommend(baskets, rules).collect()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
+
+
+def test_itemsets_per_group_with_a_least_count(spark):
+    rows = [("A", "1", ["x", "y"]), ("A", "2", ["x", "y", "z"]), ("A", "3", ["z"]), ("B", "1", ["x", "y"]), ("B", "4", [])]
+    df = spark.createDataFrame(rows, "country string, invoice_no string, items array<string>")
+    sets = apriori.frequent_itemsets_apriori(df, 0.02, group_col="country", basket_col="invoice_no", min_count=2)
+    assert {(r.country, tuple(r["items"]), r.freq, r.n) for r in sets.collect()} == {
+        ("A", ("x",), 2, 3), ("A", ("y",), 2, 3), ("A", ("z",), 2, 3), ("A", ("x", "y"), 2, 3),
+    }
 
 
 def test_apriori_rules_with_multi_item_consequents(baskets):

@@ -173,3 +173,13 @@ def test_text_export_top_itemsets_match_plain_python(spark, sf001):
     want = [(i + 1, list(s), len(s), -c) for i, (c, _, s) in enumerate(big)]
     got = [tuple(r) for r in text_export_top_itemsets(spark, sf001).orderBy("rank").collect()]
     assert [tuple(w) for w in want] == got
+
+
+@pytest.mark.parametrize("empty", [0, 2, 4, 7])
+def test_an_empty_field_is_null_wherever_it_stands(spark, empty):
+    fields = ["1", "A1", "MUG", "3", "1/3/2022 9:00", "1/3/2022", "7", "France"]
+    fields[empty] = ""
+    rows, rejects = parse_invoice_text(spark.createDataFrame([(",".join(fields),)], "value string"))
+    got = rows.first()
+    assert rejects.count() == 0
+    assert [i for i, v in enumerate(got) if v is None] == [empty]

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from basketlab.sources import files
+from basketlab.plans import streams as streams_plan
+from basketlab.streaming.keyed import merge_batch
 from basketlab.streaming import invoices as streams
 from basketlab.streaming import loads
 
@@ -101,12 +103,50 @@ def test_basket_upsert_merges_late_lines_and_replays(spark, tmp_out):
         streams.basket_upsert(streams.invoice_stream(spark, land + "/*"), table, ck).awaitTermination()
     got = {r.invoice_no: (r["items"], r.last_loaded_at) for r in streams.read_baskets(spark, table).collect()}
     assert got["1"][0] == ["MUG", "TEA"] and got["2"][0] == []
-    before = sorted(map(str, streams.read_baskets(spark, table).collect()))
-    # Replaying an already applied batch rewrites its own folder with the same rows.
-    batch0 = os.path.join(table, "batch_id=0")
-    spark.read.parquet(batch0).write.mode("overwrite").parquet(os.path.join(tmp_out, "copy"))
-    spark.read.parquet(os.path.join(tmp_out, "copy")).write.mode("overwrite").parquet(batch0)
-    assert sorted(map(str, streams.read_baskets(spark, table).collect())) == before
+    # The table itself has one row per invoice.
+    assert spark.read.parquet(table).count() == 2
+
+
+def test_keyed_table_takes_batches_replays_and_restarts(spark, tmp_out):
+    table = os.path.join(tmp_out, "table")
+
+    def merge(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    def batch(*rows):
+        return spark.createDataFrame(list(rows), "k string, n bigint")
+
+    merge_batch(batch(("a", 1), ("b", 1), (None, 1)), table, 0, "k", merge)
+    merge_batch(batch(("a", 1), ("c", 1), (None, 1)), table, 1, "k", merge)
+    want = {("a", 2), ("b", 1), ("c", 1), (None, 2)}
+    assert {(r.k, r.n) for r in spark.read.parquet(table).collect()} == want
+    # A replay adds nothing, although this merge would count the rows again.
+    merge_batch(batch(("a", 1), ("c", 1), (None, 1)), table, 1, "k", merge)
+    assert {(r.k, r.n) for r in spark.read.parquet(table).collect()} == want
+
+
+def test_product_line_counts_survive_a_restart(spark, tmp_out):
+    land, sink, ck = (os.path.join(tmp_out, n) for n in ("land", "sink", "ck"))
+    for i in range(2):
+        rows = [_row("1", "TEA", "1/2/2023", T0), _row("2", None, "1/2/2023", T0), _row("3", "MUG", "1/2/2023", T0, None)]
+        _lines(spark, rows).coalesce(1).write.parquet(os.path.join(land, f"f{i}"))
+        streams.product_line_counts(streams.invoice_stream(spark, land), sink, ck).awaitTermination()
+    assert sorted(map(tuple, spark.read.parquet(sink).select("description", "qcount").collect()), key=str) == [
+        ("MUG", 0),
+        ("TEA", 2),
+        (None, 2),
+    ]
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_streams_read_tables_of_one_or_many_files(spark, tmp_out, parts):
+    rows = [_row(str(i), "TEA", "1/2/2023", T0) for i in range(9)]
+    _lines(spark, rows).repartition(parts).write.parquet(os.path.join(tmp_out, "invoice_lines.parquet"))
+    assert streams_plan.stream_stage_invoices(spark, tmp_out).count() == 9
+    single = next(f for f in os.listdir(os.path.join(tmp_out, "invoice_lines.parquet")) if f.endswith(".parquet") and f[0] != ".")
+    source = streams.invoice_stream(spark, os.path.join(tmp_out, "invoice_lines.parquet", single))
+    streams.stage_invoices(source, os.path.join(tmp_out, "one"), os.path.join(tmp_out, "ck")).awaitTermination()
+    assert 0 < spark.read.parquet(os.path.join(tmp_out, "one")).count() <= 9
 
 
 def test_daily_products_drop_late_lines(spark, tmp_out):
@@ -123,7 +163,26 @@ def test_daily_products_drop_late_lines(spark, tmp_out):
     streams.daily_products(streams.invoice_stream(spark, land + "/*"), sink, ck).awaitTermination()
     got = {r.day: r.products for r in streams.read_daily_products(spark, sink).collect()}
     assert got == {dt.date(2023, 1, 2): 2}
-    assert streams.read_daily_products(spark, sink, final_only=True).count() == 0
+    assert [r.day for r in streams.read_daily_products(spark, sink, final_only=True).collect()] == [dt.date(2023, 1, 2)]
+
+
+def test_days_become_final_and_a_wrong_future_day_blocks_nothing(spark, tmp_out):
+    land, sink, ck, final = (os.path.join(tmp_out, n) for n in ("land", "sink", "ck", "final"))
+    batches = [
+        [_row("1", "TEA", "1/2/2023", dt.datetime(2023, 1, 2, 12)), _row("2", "TEA", "1/2/2032", dt.datetime(2023, 1, 2, 13))],
+        [_row("3", "MUG", "1/2/2023", dt.datetime(2023, 1, 3, 12)), _row("4", "MUG", "1/9/2023", dt.datetime(2023, 1, 9, 12))],
+        [_row("5", "JAM", "1/9/2023", dt.datetime(2023, 1, 11, 12))],
+    ]
+    for i, rows in enumerate(batches):
+        _lines(spark, rows).coalesce(1).write.parquet(os.path.join(land, f"f{i}"))
+        streams.daily_products(streams.invoice_stream(spark, land), sink, ck).awaitTermination()
+        done = {r.day: r.products for r in streams.finalise_days(spark, sink, final).collect()}
+        assert done == ({dt.date(2023, 1, 2): 2} if i == 2 else {})
+    assert {r.day: r.products for r in streams.read_daily_products(spark, sink).collect()} == {
+        dt.date(2023, 1, 2): 2,
+        dt.date(2023, 1, 9): 2,
+        dt.date(2032, 1, 2): 1,
+    }
 
 
 def test_load_merge_is_idempotent(spark, tmp_out):
@@ -141,6 +200,10 @@ def test_load_merge_is_idempotent(spark, tmp_out):
     assert loads.apply_loads(lines, table, reg) == 0
     assert loads.apply_loads(lines, table, reg, days=[day2]) == 0
     assert loads.read_staged(spark, table).count() == 3
+    # A later load of a day that was applied before brings one new line.
+    later = lines.unionByName(_lines(spark, [_row("4", "JAM", "1/2/2023", T0 + dt.timedelta(hours=5))]))
+    assert loads.apply_loads(later, table, reg) == 1
+    assert loads.read_staged(spark, table).count() == 4
 
 
 def test_sql_sources(spark, tmp_out):

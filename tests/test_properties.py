@@ -44,10 +44,12 @@ def test_fpgrowth_and_apriori_equal_brute_force(spark, seed, vocab, max_len):
     fp = {tuple(r["items"]): r["freq"]
           for r in mining.frequent_itemsets(df.repartition(3), support, method="fpgrowth").collect()}
     ap = {tuple(r["items"]): r["freq"] for r in apriori.frequent_itemsets_apriori(df.repartition(5), support).collect()}
-    pruned = apriori.frequent_itemsets_apriori(df, support, prune_min_occurrences=0, basket_col="invoice_no")
+    keyed = apriori.frequent_itemsets_apriori(df, support, basket_col="invoice_no")
+    pairs = apriori.frequent_itemsets_apriori(df, support, basket_col="invoice_no", max_len=2)
     assert fp == want
     assert ap == want
-    assert {tuple(r["items"]): r["freq"] for r in pruned.collect()} == want
+    assert {tuple(r["items"]): r["freq"] for r in keyed.collect()} == want
+    assert {tuple(r["items"]) for r in pairs.collect()} == {s for s in want if len(s) <= 2}
     if vocab <= 6:
         assert max(len(s) for s in want) >= 4
     for items in want:
