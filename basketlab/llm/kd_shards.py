@@ -116,7 +116,8 @@ def kd_shards(
     """
     kept = [c for c in rows.columns if c not in ("shard", "slot")]
     keys = {f"_d{i}": F.coalesce(F.col(d).cast("bigint"), F.lit(0)) for i, d in enumerate(dims)}
-    keys |= {"_tie": F.coalesce(F.col(tie_col).cast("bigint"), F.lit(0)), "_weight": F.coalesce(F.col(size_col).cast("bigint"), F.lit(0))}
+    # Two bits less, so that differences of ties fit into 64 bits.
+    keys |= {"_tie": F.coalesce(F.shiftright(F.col(tie_col).cast("bigint"), 2), F.lit(0)), "_weight": F.coalesce(F.col(size_col).cast("bigint"), F.lit(0))}
     table = stored(rows.select(*kept, *[c.alias(n) for n, c in keys.items()]), "shards")
     names = [n for n in keys if n.startswith("_d")]
     whole = table.agg(F.count("*").alias("n"), F.sum("_weight").alias("w"), *[(F.max(n) - F.min(n)).alias(n) for n in names]).first()

@@ -78,7 +78,8 @@ def fingerprint(column: pa.Array) -> np.ndarray:
     shingle = np.zeros(len(codes), np.uint64)
     for k in range(SHINGLE_WORDS):
         shingle *= np.uint64(0x9E3779B97F4A7C15)
-        shingle[: len(codes) - k] += np.where(left[: len(codes) - k] > k, hashes[k:], np.uint64(0))
+        following = hashes[k:]
+        shingle[: len(following)] += np.where(left[: len(following)] > k, following, np.uint64(0))
     starts = (left >= SHINGLE_WORDS) | (left == np.repeat(counts, counts))
     mixed = _mix(shingle[starts])
     bins = np.full(len(counts) * BINS, _EMPTY)

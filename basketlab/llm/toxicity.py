@@ -63,7 +63,8 @@ def subwords(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words, hashes = [], []
     for n in range(1, max(NGRAMS) + 1):
         hashed = hashed * np.uint64(0x100000001B3)
-        hashed[: len(letters) - n + 1] += letters[n - 1 :]
+        following = letters[n - 1 :]
+        hashed[: len(following)] += following
         if n in NGRAMS:
             words.append(word[left >= n])
             hashes.append(hashed[left >= n])
