@@ -32,7 +32,7 @@ WAITING = 2048
 # A shorter gap is padded rather than filled with a fragment.
 LEAST_FRAGMENT = 16
 # Words whose ids a Python worker remembers between tasks.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 
 class Limits(NamedTuple):
