@@ -25,6 +25,8 @@ def text_slices(
         starts = np.flatnonzero(np.diff(part, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(sizes)]):
             yield batch.slice(start, end - start)
+    # The worker lives on; give back what this task needed.
+    pa.default_memory_pool().release_unused()
 
 
 def texts(batch: pa.RecordBatch, column: str) -> pa.Array:

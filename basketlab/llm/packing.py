@@ -31,8 +31,8 @@ from basketlab.llm.batches import IdMemory, sums, text_slices, texts, word_codes
 WAITING = 2048
 # A shorter gap is padded rather than filled with a fragment.
 LEAST_FRAGMENT = 16
-# Words whose ids a Python worker remembers between tasks.
-REMEMBERED = 300_000
+# Words whose ids a Python worker remembers between tasks: more save time, fewer save memory.
+REMEMBERED = 1_000_000
 
 
 class Limits(NamedTuple):
@@ -173,6 +173,7 @@ def pack_examples(
     limits: Limits = Limits(),
     cut: bool = True,
     with_ids: bool = True,
+    remembered: int = REMEMBERED,
 ) -> DataFrame:
     """Tokenize all examples and pack them into sequences.
 
@@ -193,6 +194,7 @@ def pack_examples(
         import zlib
 
         words = WordTokenizer.shared(tokenizer)
+        words.memory.most = remembered
         example_ids: dict[int, object] = {}
         count = 0
 
