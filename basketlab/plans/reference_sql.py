@@ -44,12 +44,14 @@ baskets AS (
 )"""
 
 
-def _levelwise_ctes(support: float, threshold: str = "count", levels: int = MINING_LEVELS) -> str:
+def _levelwise_ctes(support: float, threshold: str = "count", levels: int = MINING_LEVELS,
+                     min_count: int = 1) -> str:
     """CTEs ``nb`` (basket count) and ``fi`` (items, freq) over a ``baskets`` CTE."""
     if threshold == "count":
         keep = f"count(*) >= ceil(CAST({support!r} AS DOUBLE) * (SELECT n FROM nb))"
     else:
         keep = f"CAST(count(*) AS DOUBLE) / (SELECT n FROM nb) >= CAST({support!r} AS DOUBLE)"
+    keep += f" AND count(*) >= {min_count}"
     parts = [
         "nb AS (SELECT CAST(count(*) AS DOUBLE) AS n FROM baskets)",
         "m AS (SELECT DISTINCT bid, unnest(items) AS item FROM baskets)",

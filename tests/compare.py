@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["invoice_lines", "invoice_text", "basket_text", "pos_lines", "store_departments"]
+TABLES = ["invoice_lines", "invoice_text", "basket_text", "pos_lines", "store_departments", "product_prices"]
 
 
 def duckdb_for(data_dir: str) -> duckdb.DuckDBPyConnection:

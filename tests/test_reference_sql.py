@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from basketlab.plans import approx, graph, mining, reports, stores, streams
+from basketlab.plans import approx, graph, mining, reports, sales, stores, streams
 from basketlab.plans.reference_sql import REFERENCE_SQL
+from basketlab.plans.sales_sql import SALES_SQL
 from tests.compare import diff, duck_rows, duckdb_for, normalize, spark_rows
 
-PLAN_MODULES = [mining, graph, reports, stores, streams, approx]
+PLAN_MODULES = [mining, graph, reports, stores, streams, approx, sales]
+ALL_SQL = REFERENCE_SQL | SALES_SQL
 
 
 def job(name):
@@ -23,10 +25,10 @@ def con(sf001):
     return duckdb_for(sf001)
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+@pytest.mark.parametrize("name", sorted(ALL_SQL))
 def test_job_matches_reference_sql(spark, sf001, con, name):
     got = normalize(spark_rows(job(name)(spark, sf001)))
-    want = normalize(duck_rows(con, REFERENCE_SQL[name]))
+    want = normalize(duck_rows(con, ALL_SQL[name]))
     assert got == want, diff(got, want)
 
 
