@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlab.functions.dates import parse_invoice_day
-from basketlab.operators import matching, sales
+from basketlab.operators import matching, sales, tastes
 from basketlab.operators.apriori import frequent_itemsets_apriori
 from basketlab.operators.baskets import build_baskets
 from basketlab.operators.mining import single_consequent_rules
 from basketlab.plans.common import EXPLORE_SUPPORT, invoice_lines
-from basketlab.session import stored
+from basketlab.session import fresh_dir, stored
+from basketlab.sources.files import write_report_csv
 from basketlab.sources.tables import read_table
 
 # First day of the baskets on which rules from earlier sales are tried.
@@ -42,6 +43,13 @@ def repair_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.repair_descriptions(invoice_lines(spark, data_dir))
 
 
+def customer_recommendations(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Ten new products for every known customer; a CSV report compares a trial fit with best sellers."""
+    bought = stored(tastes.purchases(invoice_lines(spark, data_dir)), "purchases")
+    write_report_csv(tastes.trial(bought), report_dir or fresh_dir(spark, "recommendation_trial"))
+    return tastes.recommend_products(tastes.interests(bought))
+
+
 def itemset_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequent product combinations at support 0.002 with what they and their baskets earn."""
     values = _line_values(spark, data_dir).groupBy("invoice_no", "description")
