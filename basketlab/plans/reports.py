@@ -10,7 +10,7 @@ from basketlab.operators.baskets import build_baskets, one_hot_baskets as _one_h
 from basketlab.operators.baskets import support_threshold as _support_threshold
 from basketlab.functions.text import items_to_text
 from basketlab.plans.common import invoice_lines
-from basketlab.session import checkpoint, fresh_dir
+from basketlab.session import checkpoint, fresh_dir, stored
 from basketlab.sources.files import write_lines, write_parquet, write_report_csv
 from basketlab.sources.invoice_text import parse_invoice_text
 from basketlab.sources.tables import read_table
@@ -70,7 +70,7 @@ def support_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 def baskets_as_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each description basket as one comma-joined line, also written as a text file."""
     baskets = build_baskets(invoice_lines(spark, data_dir), "invoice_no", "description")
-    lines = baskets.select("invoice_no", items_to_text("items", ",").alias("line"))
+    lines = stored(baskets.select("invoice_no", items_to_text("items", ",").alias("line")), "basket_lines")
     write_lines(lines, "line", out_dir or fresh_dir(spark, "baskets_as_text"))
     return lines
 
@@ -119,7 +119,7 @@ def weekday_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten equal-width bins over the weekday cube's counts, total row included."""
-    return reports.count_histogram(reports.weekday_cube(invoice_lines(spark, data_dir)), "count", 10)
+    return reports.count_histogram(stored(reports.weekday_cube(invoice_lines(spark, data_dir)), "weekday_cube"), "count", 10)
 
 
 def distinct_items(spark: SparkSession, data_dir: str) -> DataFrame:
