@@ -6,7 +6,9 @@ that misses the query's own bucket most likely lies just over a cell border.
 The squared distances from the query to the borders crossed, summed, rank all
 other buckets by their estimated chance to hold neighbours.  A query visits
 buckets in that order up to a stated limit, in several independent tables, and
-the merged candidates are ranked by their exact inner product.
+the merged candidates are ranked by their exact inner product.  A query that
+has too few candidates by then goes on, in the same order, until it has enough
+or has seen all rows.
 
 Largest inner product becomes smallest distance by one added coordinate that
 gives all stored vectors the same length.
@@ -56,19 +58,28 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
     length = np.sqrt(np.maximum(0, longest**2 - (vectors**2).sum(1)))
     stored, asked = np.column_stack([vectors, length]), np.column_stack([queries, np.zeros(len(queries))])
     best = np.full((len(queries), len(vectors)), -np.inf)
+    tables = []
     for _ in range(hashing.tables):
         directions = random.normal(size=(stored.shape[1], hashing.projections)) / (hashing.width * longest)
         shift = random.uniform(size=hashing.projections)
         cells, bucket = np.unique(np.floor(stored @ directions + shift), axis=0, return_inverse=True)
         at = (asked @ directions + shift)[:, None, :]
         borders = np.maximum(0, np.maximum(cells - at, at - cells - 1))
-        visited = (borders**2).sum(2) <= hashing.limit
-        order = np.argsort(bucket.ravel(), kind="stable")
-        for b, rows in enumerate(np.split(order, np.cumsum(np.bincount(bucket.ravel()))[:-1])):
+        crossed, bucket = (borders**2).sum(2), bucket.ravel()
+        tables.append((crossed, bucket))
+        visited = crossed <= hashing.limit
+        order = np.argsort(bucket, kind="stable")
+        for b, rows in enumerate(np.split(order, np.cumsum(np.bincount(bucket))[:-1])):
             who = np.flatnonzero(visited[:, b])
             if len(who):
                 best[np.ix_(who, rows)] = queries[who] @ vectors[rows].T
     best[query_ids[:, None] == ids[None, :]] = -np.inf
+    for q in np.flatnonzero((best > -np.inf).sum(1) < k):
+        others = np.flatnonzero(ids != query_ids[q])
+        if len(others):
+            reach = np.min([crossed[q, bucket[others]] for crossed, bucket in tables], axis=0)
+            rows = others[reach <= np.partition(reach, min(k, len(others)) - 1)[min(k, len(others)) - 1]]
+            best[q, rows] = vectors[rows] @ queries[q]
     n = min(k, len(vectors))
     floor = -np.partition(-best, n - 1, axis=1)[:, n - 1]
     # Matrix products round differently in each block: rank by sums taken row by row.
@@ -84,7 +95,8 @@ def nearest(index: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector
     """The ``k`` nearest indexed rows of every query: ``(query_id, rank, <id_col>, score)``.
 
     ``score`` is the inner product in double precision; ties go to the smaller
-    id.  A row is no candidate for a query with its own id.  Rows with a NULL id,
+    id.  A row is no candidate for a query with its own id; a query gets fewer
+    than ``k`` rows only if there are no more candidates.  Rows with a NULL id,
     and vectors that are NULL, empty, zero or hold a NULL or non-finite component,
     take no part; all others must have one length.  A query id that occurs
     repeatedly is searched once, with its smallest vector.
