@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +38,9 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}")
+# Shorter strings are not judged by their randomness.
+LEAST_LENGTH = 20
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_-]{{{LEAST_LENGTH},}}")
 
 # Encodings from the smallest alphabet to the largest.
 ALPHABETS = [
@@ -102,16 +104,30 @@ def random_strings(strings: list[str], false_share: float) -> list[bool]:
     return [bool(len(passed)) and bool(p <= ordered[passed[-1]]) for p in weighted]
 
 
+def _outside(candidates: Iterable[tuple[int, int]], found: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Parts of the candidates that lie outside all found spans and are long enough to be judged; both are in text order."""
+    parts, at = [], 0
+    for start, end in candidates:
+        while at < len(found) and found[at][0] < end:
+            first, last = found[at]
+            if last > start:
+                parts.append((start, first))
+                start = last
+            if last > end:
+                break  # It may reach into the next candidate.
+            at += 1
+        parts.append((start, end))
+    return [(start, end) for start, end in parts if end - start >= LEAST_LENGTH]
+
+
 def secret_spans(text: str, false_share: float = 0.05) -> list[tuple[str, int, int]]:
     """Secrets of one text as ``(kind, start, end)`` in code points, ``end`` exclusive."""
     found = [("assign", m.start(), m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     found += [("access", m.start(), m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 18]
     found += [("hex", m.start(), m.end()) for m in HEX.finditer(text)]
-    others = [
-        m for m in CANDIDATE.finditer(text) if not any(m.start() < end and start < m.end() for _, start, end in found)
-    ]
-    kept = random_strings([m[0] for m in others], false_share)
-    found += [("random", m.start(), m.end()) for m, keep in zip(others, kept) if keep]
+    others = _outside((m.span() for m in CANDIDATE.finditer(text)), sorted((start, end) for _, start, end in found))
+    kept = random_strings([text[start:end] for start, end in others], false_share)
+    found += [("random", start, end) for (start, end), keep in zip(others, kept) if keep]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
