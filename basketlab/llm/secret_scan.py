@@ -14,7 +14,9 @@ The null hypothesis of each test is a structured string at a stated margin
 from randomness, so a short string, which proves little, stays unreported.
 A string counts as random only if all three tests say so (its p-value is the
 largest of the three).  The Benjamini-Hochberg procedure, weighted by length,
-then bounds the share of false reports among a text's candidates.
+then bounds the share of false reports among a text's candidates.  It is applied
+to each encoding, told by the classes of characters in use, on its own, so that
+many words and paths do not hide a key.
 """
 
 from __future__ import annotations
@@ -53,6 +55,10 @@ ALPHABETS = [
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_",
 ]
+# Paths and keys can share an alphabet, so strings are compared only with those that use the same classes of characters.
+CLASSES = str.maketrans(
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_", "A" * 26 + "a" * 26 + "0" * 10 + "//--"
+)
 _SETS = [(frozenset(a), {c: i for i, c in enumerate(a)}) for a in ALPHABETS]
 
 # Structured text repeats a character this many times as often as random text does.
@@ -90,18 +96,23 @@ def randomness_p_value(string: str) -> float:
 
 
 def random_strings(strings: list[str], false_share: float) -> list[bool]:
-    """Which strings are random, with at most ``false_share`` false ones expected among them.
+    """Which strings are random, with at most ``false_share`` false ones expected among those of an encoding.
 
     Longer strings carry more evidence and get a proportionally larger part of
     the allowance.
     """
-    if not strings:
-        return []
-    lengths = np.array([len(s) for s in strings], dtype=float)
-    weighted = np.array([randomness_p_value(s) for s in strings]) * lengths.mean() / lengths
-    ordered = np.sort(weighted)
-    passed = np.flatnonzero(ordered <= false_share * np.arange(1, len(ordered) + 1) / len(ordered))
-    return [bool(len(passed)) and bool(p <= ordered[passed[-1]]) for p in weighted]
+    encodings: dict[frozenset[str], list[int]] = {}
+    for i, s in enumerate(strings):
+        encodings.setdefault(frozenset(s.translate(CLASSES)), []).append(i)
+    random = [False] * len(strings)
+    for members in encodings.values():
+        lengths = np.array([len(strings[i]) for i in members], dtype=float)
+        weighted = np.array([randomness_p_value(strings[i]) for i in members]) * lengths.mean() / lengths
+        ordered = np.sort(weighted)
+        passed = np.flatnonzero(ordered <= false_share * np.arange(1, len(ordered) + 1) / len(ordered))
+        for i, p in zip(members, weighted):
+            random[i] = bool(len(passed)) and bool(p <= ordered[passed[-1]])
+    return random
 
 
 def _outside(candidates: Iterable[tuple[int, int]], found: list[tuple[int, int]]) -> list[tuple[int, int]]:
