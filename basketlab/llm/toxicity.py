@@ -189,6 +189,7 @@ def train(
     """Fit the model on at most ``max_texts`` labelled texts of at most ``max_bytes`` together.
 
     The sample is drawn by a hash of the id, so a rerun gives the same model.
+    A drawn text that no longer fits is passed over; smaller ones after it count.
     Ids that are NULL, have no text or no label of 0 or 1 are ignored, and a
     repeated id counts once, as toxic if any of its labels says so.  Without any
     example every text gets a score of one half.
@@ -199,7 +200,11 @@ def train(
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
     # The drawn ids are few by definition, so broadcasting them leaves the texts where they are.
     sizes = rows.join(F.broadcast(drawn), "id").groupBy("id").agg(F.max(F.octet_length("text")).alias("size"), F.max("label").alias("label")).orderBy(F.xxhash64("id"), "id").collect()
-    fitting = [(r["id"], r["label"]) for r, total in zip(sizes, np.cumsum([r["size"] for r in sizes])) if total <= max_bytes]
+    fitting, total = [], 0
+    for r in sizes:
+        if total + r["size"] <= max_bytes:
+            fitting.append((r["id"], r["label"]))
+            total += r["size"]
     if not fitting:
         return fit(pa.array([], pa.string()), np.array([]))
     kind = rows.schema["id"].dataType.simpleString()
