@@ -11,13 +11,28 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.llm import byte_bpe, kd_shards, minhash, neighbours, packing, secret_scan, simhash, toxicity, warc
+from basketlab.llm import (
+    byte_bpe,
+    filter_audit,
+    kd_shards,
+    languages,
+    merkle,
+    minhash,
+    neighbours,
+    packing,
+    secret_scan,
+    simhash,
+    toxicity,
+    warc,
+)
 from basketlab.session import fresh_dir
 from basketlab.sources.tables import read_table
 
 # Split pattern of the byte-level vocabularies.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SHINGLE_WORDS, FINGERPRINT_BITS = 4, 4
+# A segment has at least one token, so only the tokens limit these sequences, however short the texts.
+SEQUENCE = packing.Limits(tokens=2048, segments=2048, loss_tokens=2048)
 
 
 def _tokenizer_file(name: str) -> str:
@@ -47,9 +62,13 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _held_out(doc_id: str) -> Column:
+def _id_crc32(doc_id: str) -> Column:
+    return F.crc32(F.col(doc_id).cast("string").cast("binary"))
+
+
+def _held_out(doc_id: str, parts: int = 3, part: int = 1) -> Column:
     """Whether a document is kept for judging a classifier."""
-    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    return F.coalesce(_id_crc32(doc_id) % parts == part, F.lit(False))
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
@@ -69,7 +88,7 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents cut and packed into sequences of at most 2048 tokens."""
     return packing.pack_examples(
-        read_table(spark, data_dir, "documents"), word_tokenizer(), with_ids=False
+        read_table(spark, data_dir, "documents"), word_tokenizer(), limits=SEQUENCE, with_ids=False
     )
 
 
@@ -131,3 +150,50 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_dir(spark, "archives")
     warc.write_archives(read_table(spark, data_dir, "pages"), path)
     return warc.read_archives(spark, path, with_payload=False).drop("url")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document and whether it is kept out of training."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _held_out("doc_id", 4, 2)
+    model = languages.train(docs.where(~held_out))
+    return languages.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each language in each of their orders.
+
+    A: under 100 words; B: fewer than 80 % distinct words; C: over 10 % capital
+    letters; D: any of ``#$%&*|``; E: the text of an earlier document.
+    """
+    text = F.coalesce("text", F.lit(""))
+    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).cast("int").alias("good_lost"), F.max(F.col("toxic") == 1).cast("int").alias("toxic_lost")
+    )
+    capitals = F.length(text) - F.length(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
+    measured = read_table(spark, data_dir, "documents").select(
+        "doc_id", F.coalesce("lang", F.lit("")).alias("part"), F.unhex(F.sha2(text.cast("binary"), 256)).alias("digest"),
+        F.size(words).alias("words"), F.size(F.array_distinct(words)).alias("distinct"), F.length(text).alias("chars"),
+        capitals.alias("capitals"), text.rlike(r"[#$%&*|]").alias("D"),
+    )
+    marked = measured.select(
+        "doc_id", "part", "digest", (F.col("words") < 100).alias("A"), (100 * F.col("distinct") < 80 * F.col("words")).alias("B"),
+        (100 * F.col("capitals") > 10 * F.col("chars")).alias("C"), "D", F.lit(1).alias("documents"),
+    )
+    lost = ["good_lost", "toxic_lost"]
+    docs = marked.join(labels, "doc_id", "left").fillna(0, lost)
+    counts = filter_audit.with_repeats(docs, F.col("digest"), "doc_id", "E", "documents", lost)
+    return filter_audit.audit(counts, list("ABCDE"), "part", "documents", lost)
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's proof against the dataset's root, where half of them have since lost their line breaks."""
+    docs = read_table(spark, data_dir, "documents")
+
+    def leaf(text: Column) -> Column:
+        return merkle.row_hash([F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text])
+
+    stripped = (_id_crc32("doc_id") % 2 == 0) & F.contains("text", F.lit("\n"))
+    changed = F.when(stripped, leaf(F.translate("text", "\n", "")))
+    rows = docs.select("doc_id", "source", leaf(F.col("text")).alias("hash"), changed.alias("changed"))
+    return merkle.prove_rows(rows, "doc_id", "source")

@@ -4,7 +4,7 @@ All word shingles of a text are hashed once.  The hash's upper bits choose a
 bin, and each bin keeps its smallest hash.  Empty bins copy a bin chosen by
 hashing the bin's number again until a filled one is met (optimal
 densification), so two texts fill the same gap from the same place.  Only a
-few low bits of each bin are stored.  Unrelated bins agree in them by chance,
+few low bits of each bin are stored, after mixing in the bin's number.  Unrelated bins agree in them by chance,
 which the likeness corrects for.
 """
 
@@ -85,7 +85,9 @@ def fingerprint(column: pa.Array) -> np.ndarray:
     bins = np.full(len(counts) * BINS, _EMPTY)
     np.minimum.at(bins, row[starts] * BINS + (mixed >> np.uint64(55)).astype(np.int64), mixed & np.uint64((1 << 55) - 1))
     bins = _densify(bins.reshape(-1, BINS))
-    low = np.where(bins == _EMPTY, 0, bins & np.uint64(15)).astype(np.uint8)
+    # A value copied to many bins gives each of them other bits, so few common bits never look like many.
+    own = _mix(bins + np.arange(BINS, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    low = np.where(bins == _EMPTY, 0, own & np.uint64(15)).astype(np.uint8)
     return low[:, ::2] << STORED_BITS | low[:, 1::2]
 
 

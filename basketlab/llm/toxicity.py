@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from basketlab.llm.batches import ragged, text_slices, texts, word_codes
 
-PASSAGE_WORDS = 12
-# What one word of a passage adds to the passage vector; the softmax takes the mean on this scale.
-WORD_WEIGHT = 1.0
+PASSAGE_WORDS = 4
+# Scale of a passage's mean word vector.
+MEAN_SCALE = 8.0
 NGRAMS = (3, 4, 5)
 BUCKETS = 1 << 17
 DIMENSIONS = 8
@@ -44,13 +44,14 @@ class ToxicityModel(NamedTuple):
 def passages(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
     """First passage of each text, each word's passage and number in the vocabulary, and the vocabulary.
 
-    Every text has at least one passage, an empty one if it has no words.
+    A text is cut evenly into passages of at least ``PASSAGE_WORDS`` words.  A
+    shorter one is a single passage, an empty one if it has no words.
     """
     counts, codes, vocabulary = word_codes(pc.ascii_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(column))))
-    per_text = np.maximum(1, -(-counts // PASSAGE_WORDS))
+    per_text = np.maximum(1, counts // PASSAGE_WORDS)
     first = np.cumsum(per_text) - per_text
     at = np.arange(len(codes)) - np.repeat(np.cumsum(counts) - counts, counts)
-    return first, np.repeat(first, counts) + at // PASSAGE_WORDS, codes, pc.utf8_trim(vocabulary, PUNCTUATION)
+    return first, np.repeat(first, counts) + at * np.repeat(per_text, counts) // np.repeat(counts, counts), codes, pc.utf8_trim(vocabulary, PUNCTUATION)
 
 
 def subwords(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -75,6 +76,11 @@ def subwords(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([*words, np.arange(len(sizes))]), (both >> np.uint64(47)).astype(np.int64)
 
 
+def _means(passage: np.ndarray, values: np.ndarray, total: int) -> np.ndarray:
+    """Scaled mean of each passage's word values, 0 for a passage without words."""
+    return MEAN_SCALE * np.bincount(passage, values, total) / np.maximum(1, np.bincount(passage, minlength=total))
+
+
 def _subwords_by_word(vocabulary: pa.Array, block: int = 20_000) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of all words' subwords, one word after the other, and how many each word has."""
     buckets, pieces = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
@@ -118,7 +124,7 @@ def fit(column: pa.Array, toxic: np.ndarray, first_passages: int = 60_000, round
         words = codes[ragged(starts[chosen], lengths)]
         sub = bucket[ragged(at[words], pieces[words])]
         owner = np.repeat(np.repeat(np.arange(len(chosen)), lengths), pieces[words])
-        weight = np.repeat(1 / pieces[words], pieces[words]) * WORD_WEIGHT
+        weight = np.repeat(MEAN_SCALE / np.repeat(lengths, lengths) / pieces[words], pieces[words])
         mean = np.stack([np.bincount(owner, weight * vectors[sub, d], len(chosen)) for d in range(DIMENSIONS)], 1)
         scores = mean @ softmax + bias
         odds = np.exp(scores - scores.max(1, keepdims=True))
@@ -136,7 +142,7 @@ def fit(column: pa.Array, toxic: np.ndarray, first_passages: int = 60_000, round
     def worst() -> tuple[np.ndarray, np.ndarray]:
         """Each text's passage with the highest log-odds, and these."""
         value = np.add.reduceat((vectors @ (softmax[:, 1] - softmax[:, 0]))[bucket], at) / pieces if len(at) else np.zeros(1)
-        log_odds = np.bincount(passage, value[codes], total) * WORD_WEIGHT + bias[1] - bias[0]
+        log_odds = _means(passage, value[codes], total) + bias[1] - bias[0]
         by_odds = np.lexsort((log_odds, text))
         top = by_odds[np.append(first[1:], total) - 1]
         return top, log_odds[top]
@@ -173,7 +179,7 @@ def score_texts(model: ToxicityModel, column: pa.Array) -> np.ndarray:
     word, bucket = subwords(vocabulary)
     value = np.bincount(word, model.contribution[bucket], len(vocabulary)) / np.maximum(1, np.bincount(word, minlength=len(vocabulary)))
     total = int(max(first[-1], passage[-1] if len(passage) else 0)) + 1
-    log_odds = np.bincount(passage, value[codes], total) * WORD_WEIGHT + model.bias
+    log_odds = _means(passage, value[codes], total) + model.bias
     return 1 / (1 + np.exp(-np.maximum.reduceat(log_odds, first)))
 
 
