@@ -31,7 +31,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Training sequences of at most 2048 tokens, one row per piece of a document."""
     # The workers also serve the other stages, so they remember fewer words than packing alone would allow.
-    return packing.pack_examples(docs, corpus.word_tokenizer(), remembered=100_000)
+    return packing.pack_examples(docs, corpus.word_tokenizer(), limits=corpus.SEQUENCE, remembered=100_000)
 
 
 STAGES = [
