@@ -19,6 +19,8 @@ the same jobs, each against its own basket count.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,8 +58,9 @@ def frequent_itemsets_apriori(
         numbered = baskets.select(*g, F.col(items_col).alias("_items")).withColumn("_bid", F.monotonically_increasing_id())
         tagged = stored(numbered, "baskets")
     # One row per group.
-    totals = stored(tagged.groupBy(*g).agg(F.count(F.lit(1)).alias("_n")), "basket_counts")
-    total = None if g else totals.first()["_n"]
+    per_group = tagged.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"))
+    totals = stored(per_group, "basket_counts") if g else None
+    total = None if g else per_group.first()["_n"]
 
     def frequent(counts: DataFrame) -> DataFrame:
         known = counts.join(totals, g) if g else counts.withColumn("_n", F.lit(total).cast("bigint"))
@@ -66,13 +69,11 @@ def frequent_itemsets_apriori(
         return known.where(reached & (F.col("freq") >= min_count))
 
     members = tagged.select("_bid", *g, F.explode("_items").alias("_item"))
-    single = stored(frequent(members.groupBy(*g, "_item").agg(F.count(F.lit(1)).alias("freq"))), "itemsets")
+    single = frequent(members.groupBy(*g, "_item").agg(F.count(F.lit(1)).alias("freq")))
     # At most (mean basket size / support) items of each group are frequent, so one task can number them.
-    names = stored(
-        single.select("_item").distinct().select("_item", F.row_number().over(Window.orderBy("_item")).alias("_no")), "items"
-    )
-    results = [single.select(*g, F.array("_item").alias("items"), "freq", "_n")]
-    kept = members.join(single.select(*g, "_item").join(names, "_item"), [*g, "_item"])
+    single = stored(single.withColumn("_no", F.dense_rank().over(Window.orderBy("_item"))), "itemsets")
+    levels = []
+    kept = members.join(single.select(*g, "_item", "_no"), [*g, "_item"])
     of_basket = kept.groupBy("_bid", *g).agg(F.sort_array(F.collect_list("_no")).alias("_tail"))
     occurrences = of_basket.where(F.size("_tail") > 1).select("_bid", *g, F.array().cast("array<int>").alias("_set"), "_tail").persist()
     held, size = [tagged, occurrences], 1
@@ -91,7 +92,7 @@ def frequent_itemsets_apriori(
                 held.pop(0).unpersist()
             if level.isEmpty():
                 break
-            results.append(_named(level, names, g))
+            levels.append(level)
             extended = extended.join(level.select(*g, "_set"), [*g, "_set"], "left_semi")
             if size == max_len:
                 break
@@ -101,22 +102,19 @@ def frequent_itemsets_apriori(
         size += 1
     for table in held:
         table.unpersist()
-    return _union(results, g)
+    sets = single.select(*g, F.array("_item").alias("items"), "freq", "_n")
+    if levels:
+        sets = sets.unionByName(stored(_named(reduce(DataFrame.unionByName, levels), single, g), "itemsets"))
+    return sets.select(*g, "items", F.col("freq").cast("bigint"), F.col("_n").cast("bigint").alias("n"))
 
 
-def _named(level: DataFrame, names: DataFrame, g: list[str]) -> DataFrame:
+def _named(sets: DataFrame, single: DataFrame, g: list[str]) -> DataFrame:
     """Itemsets ``([group], items, freq, _n)`` with item texts in place of numbers."""
-    rows = level.select("*", F.explode("_set").alias("_no")).join(names, "_no")
+    names = single.select("_no", "_item").distinct()
+    rows = sets.select("*", F.explode("_set").alias("_no")).join(names, "_no")
     items = F.sort_array(F.collect_list(F.struct("_no", "_item")))["_item"]
     named = rows.groupBy(*g, "_set").agg(items.alias("items"), F.first("freq").alias("freq"), F.first("_n").alias("_n"))
-    return stored(named.select(*g, "items", "freq", "_n"), "itemsets")
-
-
-def _union(levels: list[DataFrame], g: list[str]) -> DataFrame:
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out.select(*g, "items", F.col("freq").cast("bigint"), F.col("_n").cast("bigint").alias("n"))
+    return named.select(*g, "items", "freq", "_n")
 
 
 def _split_side(items: str, mask: str, bit: int) -> Column:

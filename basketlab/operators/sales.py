@@ -135,3 +135,39 @@ def repair_descriptions(lines: DataFrame) -> DataFrame:
     fixed = joined.withColumn("_fixed", F.when(same, F.col("_usual")).otherwise(F.col("_text")))
     columns = [F.col("_fixed").alias(c) if c == "description" else F.col(c) for c in lines.columns]
     return fixed.select(*columns, (~F.col("_fixed").eqNullSafe(F.col("description"))).alias("repaired"))
+
+
+def price_effects(lines: DataFrame, prices: DataFrame) -> DataFrame:
+    """Sales of each product before and after each change of its price.
+
+    A spell is a longest run of days with one price between the first and the
+    last sale of any product.  Returns one row per spell that follows another:
+    ``(stock_code, from_day, old_price, new_price, old_days, new_days, old_units,
+    new_units, sales_ratio)``; the ratio compares units per day and is NULL if none
+    sold before.  Repeated lines count once.
+    """
+    sold = lines.distinct().select("stock_code", parse_invoice_day("invoice_date_ws").alias("day"), "quantity")
+    daily = sold.where("day is not null and quantity > 0").groupBy("stock_code", "day").agg(F.sum("quantity").alias("units"))
+    daily = stored(daily, "daily_sales")
+    first, last = daily.agg(F.min("day"), F.max("day")).first()
+    end = F.date_add(F.lit(last).cast("date"), 1)
+    held = price_periods(prices).select(
+        "stock_code", "price_pence", F.greatest("valid_from", F.lit(first).cast("date")).alias("start"), F.least("valid_until", end).alias("end")
+    )
+    by_code = Window.partitionBy("stock_code").orderBy("start")
+    same = F.col("price_pence") == F.lag("price_pence").over(by_code)
+    starts = held.where("start < end").withColumn("same", F.coalesce(same, F.lit(False))).where("not same")
+    # A spell ends where the next one starts.
+    spells = starts.select("stock_code", "price_pence", "start", F.coalesce(F.lead("start").over(by_code), end).alias("end"))
+    within = (F.col("stock_code") == F.col("code")) & (F.col("day") >= F.col("start")) & (F.col("day") < F.col("end"))
+    sales = spells.join(daily.withColumnRenamed("stock_code", "code"), within, "left").groupBy("stock_code", "price_pence", "start", "end")
+    measured = sales.agg(F.coalesce(F.sum("units"), F.lit(0)).alias("new_units")).select(
+        "stock_code", F.col("start").alias("from_day"), F.col("price_pence").alias("new_price"),
+        F.date_diff("end", "start").cast("bigint").alias("new_days"), "new_units",
+    )
+    before = Window.partitionBy("stock_code").orderBy("from_day")
+    olds = [F.lag(f"new_{c}").over(before).alias(f"old_{c}") for c in ("price", "days", "units")]
+    ratio = (F.col("new_units") / F.col("new_days")) / F.nullif(F.col("old_units") / F.col("old_days"), F.lit(0.0))
+    return measured.select("*", *olds).where("old_days is not null").select(
+        "stock_code", "from_day", "old_price", "new_price", "old_days", "new_days", "old_units", "new_units", ratio.alias("sales_ratio")
+    )

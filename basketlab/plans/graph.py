@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from basketlab.operators import graph, itemsets
+from basketlab.operators import communities, graph, itemsets
 from basketlab.operators.mining import frequent_itemsets
 from basketlab.plans.common import EXPLORE_SUPPORT, copurchase_pairs, description_baskets, description_itemsets
 from basketlab.session import checkpoint, fresh_dir
@@ -119,3 +120,10 @@ def itemsets_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None =
     path = out_dir or fresh_dir(spark, "itemsets")
     write_itemsets(description_itemsets(spark, data_dir), path)
     return read_itemsets(spark, path)
+
+
+def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products grouped into communities of the frequent-pair graph, an edge weighing the baskets with both."""
+    pairs = itemsets.itemsets_of_size(description_itemsets(spark, data_dir), 2)
+    edges = pairs.select(F.col("items")[0].alias("src"), F.col("items")[1].alias("dst"), F.col("freq").alias("weight"))
+    return communities.communities(edges)

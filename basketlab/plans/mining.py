@@ -11,12 +11,11 @@ from basketlab.plans.common import (
     EXPLORE_SUPPORT,
     description_baskets,
     description_itemsets,
+    exported_lines,
     invoice_lines,
     stock_code_baskets,
 )
-from basketlab.sources.invoice_text import parse_invoice_text
-from basketlab.session import checkpoint, fresh_dir
-from basketlab.sources.files import write_parquet
+from basketlab.session import checkpoint
 from basketlab.sources.tables import read_table
 from basketlab.functions.text import split_items
 
@@ -37,8 +36,7 @@ def text_export_top_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     An empty description field is the empty-string item here, as a text
     split would read it.
     """
-    rows, rejects = parse_invoice_text(read_table(spark, data_dir, "invoice_text"), empty_description_as_null=False)
-    write_parquet(rejects, fresh_dir(spark, "invoice_text_quarantine"))
+    rows = exported_lines(spark, data_dir, empty_description_as_null=False)
     baskets = build_baskets(rows, "invoice_no", "description")
     sets = mining.frequent_itemsets(baskets, EXPLORE_SUPPORT, basket_col="invoice_no")
     return itemsets.top_itemsets(sets, 3, 20)

@@ -9,10 +9,9 @@ from basketlab.operators.baskets import basket_items as _basket_items
 from basketlab.operators.baskets import build_baskets, one_hot_baskets as _one_hot
 from basketlab.operators.baskets import support_threshold as _support_threshold
 from basketlab.functions.text import items_to_text
-from basketlab.plans.common import invoice_lines
+from basketlab.plans.common import exported_lines, invoice_lines
 from basketlab.session import checkpoint, fresh_dir, stored
 from basketlab.sources.files import write_lines, write_parquet, write_report_csv
-from basketlab.sources.invoice_text import parse_invoice_text
 from basketlab.sources.tables import read_table
 from basketlab.functions.text import split_items
 
@@ -26,9 +25,7 @@ def stage_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def load_invoice_text(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Typed invoice rows from the raw CSV export; rejected lines go to a quarantine table."""
-    rows, rejects = parse_invoice_text(read_table(spark, data_dir, "invoice_text"))
-    write_parquet(rejects, quarantine_dir or fresh_dir(spark, "invoice_text_quarantine"))
-    return rows
+    return exported_lines(spark, data_dir, quarantine_dir)
 
 
 def read_basket_file(spark: SparkSession, data_dir: str) -> DataFrame:

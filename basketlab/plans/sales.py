@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlab.functions.dates import parse_invoice_day
-from basketlab.operators import matching, sales, tastes
+from basketlab.operators import matching, refunds, sales, sequences, similar, tastes, valuable
 from basketlab.operators.apriori import frequent_itemsets_apriori
 from basketlab.operators.baskets import build_baskets
 from basketlab.operators.mining import single_consequent_rules
@@ -72,3 +72,30 @@ def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     later = stored(build_baskets(lines.where(F.col("_day") >= start), "invoice_no", "description"), "baskets")
     sets = frequent_itemsets_apriori(earlier, EXPLORE_SUPPORT, basket_col="invoice_no", min_count=2)
     return matching.backtest_rules(single_consequent_rules(sets, 0.1), later)
+
+
+def refund_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every returned unit with the purchase it came from; returns without a purchase have none."""
+    return refunds.refund_matches(invoice_lines(spark, data_dir))
+
+
+def high_value_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product combinations in two or more baskets that bring in 0.2 % of all revenue, however rare."""
+    sold = _line_values(spark, data_dir).where("description is not null and line_pence > 0")
+    amounts = sold.groupBy(F.col("invoice_no").alias("basket"), F.col("description").alias("item"))
+    return valuable.valuable_itemsets(amounts.agg(F.sum("line_pence").alias("pence")), 0.002)
+
+
+def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product sequences of any length that 5 % of all customers follow from visit to visit."""
+    return sequences.purchase_sequences(invoice_lines(spark, data_dir), 0.05)
+
+
+def similar_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Descriptions that share 60 % of their three-letter pieces, to find and merge misspelt products."""
+    return similar.similar_texts(invoice_lines(spark, data_dir), "description", "stock_code", 0.6)
+
+
+def price_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sales of each product changed with each change of its price."""
+    return sales.price_effects(invoice_lines(spark, data_dir), read_table(spark, data_dir, "product_prices"))

@@ -38,12 +38,8 @@ _WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 _OUTER_BLANKS = r"^[ \t\r\n]+|[ \t\r\n]+$"
 
 
-def parse_invoice_text(
-    lines: DataFrame,
-    value_col: str = "value",
-    empty_description_as_null: bool = True,
-) -> tuple[DataFrame, DataFrame]:
-    """Split CSV export lines into ``(rows, rejects)``.
+def parse_lines(lines: DataFrame, value_col: str = "value", empty_description_as_null: bool = True) -> DataFrame:
+    """Parse CSV export lines to invoice columns, with ``reason`` and ``value`` of the lines that are no record.
 
     A line is cleaned of one trailing carriage return and outer white space;
     empty lines and header lines (wherever they occur) are skipped.  Every
@@ -52,8 +48,9 @@ def parse_invoice_text(
     ``CustomerID`` in bigint range (or empty).  Empty fields become NULL,
     except the description when ``empty_description_as_null`` is false.
 
-    ``rejects`` holds ``value`` (the original line) and ``reason``:
-    ``bad_quoting``, ``field_count``, ``bad_quantity`` or ``bad_customer_id``.
+    A line that is no record keeps its original text in ``value`` and has a
+    ``reason``: ``bad_quoting``, ``field_count``, ``bad_quantity`` or
+    ``bad_customer_id``.  Both are NULL for records.
     """
     line = F.regexp_replace(F.regexp_replace(F.col(value_col), r"\r$", ""), _OUTER_BLANKS, "")
     staged = lines.select(F.col(value_col).alias("value"), line.alias("line")).filter(
@@ -85,13 +82,23 @@ def parse_invoice_text(
             v = v.try_cast(typ)
         out_cols.append(v.alias(name))
     parsed = staged.select("value", reason.alias("reason"), *out_cols)
-    # A one-row generator per line keeps the filters below from being pushed
+    # A one-row generator per line keeps filters on the result from being pushed
     # into the parse, so each line is matched once rather than once per use.
     parsed = parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
-    names = [n for n, _ in FIELD_COLUMNS]
-    rows = parsed.where(F.col("reason").isNull()).select(*names)
-    rejects = parsed.where(F.col("reason").isNotNull()).select("value", "reason")
-    return rows, rejects
+    return parsed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+
+
+def split_rejects(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Invoice rows and rejects ``(value, reason)`` of :func:`parse_lines`."""
+    rows = parsed.where(F.col("reason").isNull()).select(*[name for name, _ in FIELD_COLUMNS])
+    return rows, parsed.where(F.col("reason").isNotNull()).select("value", "reason")
+
+
+def parse_invoice_text(
+    lines: DataFrame, value_col: str = "value", empty_description_as_null: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`parse_lines` split into ``(rows, rejects)``; using both parses the lines twice."""
+    return split_rejects(parse_lines(lines, value_col, empty_description_as_null))
 
 
 def _unquote(x: Column) -> Column:

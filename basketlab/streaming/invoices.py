@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from basketlab.functions.dates import parse_invoice_day
+from basketlab.functions.dates import load_day, parse_invoice_day
 from basketlab.operators.reports import with_weekday
 from basketlab.streaming.keyed import merge_batch
 
@@ -144,7 +144,7 @@ def read_daily_products(spark: SparkSession, sink: str, final_only: bool = False
     pairs = spark.read.parquet(sink)
     out = pairs.where("day is not null").groupBy("day").agg(F.count_distinct("description").alias("products"))
     if final_only:
-        latest = pairs.agg(F.unix_date(F.to_date(F.max("last_loaded_at") - F.expr("interval 1 microsecond")))).first()[0]
+        latest = pairs.agg(F.unix_date(load_day(F.max("last_loaded_at") - F.expr("interval 1 microsecond")))).first()[0]
         out = out.where(F.unix_date("day") + lateness_days <= F.lit(latest))
     return out
 
