@@ -48,6 +48,38 @@ WITH RECURSIVE state(word, tokens) USING KEY (word) AS (
 SELECT tokens FROM state ORDER BY word
 """
 
+# Words with more characters than this are contracted in many places at once.
+LONG_WORD = 1_000
+
+# A merge can only reach a pair by way of one token, so a pair that has the lowest rank as far around as
+# the longest token reaches need not wait for others.  Of overlapping pairs of one rank every second is taken.
+CONTRACT_LONG = """
+WITH RECURSIVE state(word, tokens) USING KEY (word) AS (
+    SELECT word, list(token ORDER BY pos) FROM bytes GROUP BY word
+    UNION
+    (WITH flat AS (
+        SELECT word, unnest(tokens) AS left_token, unnest(tokens[2:] || [NULL]) AS right_token, unnest(range(len(tokens))) AS pos
+        FROM state
+    ), pairs AS (
+        SELECT word, pos, left_token, merged FROM flat LEFT JOIN merges USING (left_token, right_token)
+    ), near AS (
+        SELECT *, merged = min(merged) OVER (PARTITION BY word ORDER BY pos ROWS BETWEEN {reach} PRECEDING AND {reach} FOLLOWING) AS lowest,
+               merged IS DISTINCT FROM lag(merged) OVER (PARTITION BY word ORDER BY pos) AS starts
+        FROM pairs
+    ), runs AS (
+        SELECT *, max(CASE WHEN starts THEN 2 * pos + coalesce(lowest, false)::INT END) OVER (PARTITION BY word ORDER BY pos) AS run FROM near
+    ), joins AS (
+        SELECT *, coalesce(lowest, false) AND run % 2 = 1 AND (pos - run // 2) % 2 = 0 AS joined FROM runs
+    ), kept AS (
+        SELECT word, pos, joined, CASE WHEN joined THEN merged ELSE left_token END AS token,
+               coalesce(lag(joined) OVER (PARTITION BY word ORDER BY pos), false) AS taken
+        FROM joins
+    )
+    SELECT word, list(token ORDER BY pos) FILTER (NOT taken) FROM kept GROUP BY word HAVING bool_or(joined))
+)
+SELECT tokens FROM state ORDER BY word
+"""
+
 DECODE = """
 SELECT array_to_string(list(piece ORDER BY pos), '') AS bytes
 FROM tokens JOIN pieces USING (token) GROUP BY text ORDER BY text
@@ -59,6 +91,18 @@ def read_ranks(lines: list[str]) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
+def ascending(ranks: dict[bytes, int]) -> bool:
+    """Whether every token is made of two parts by merges that rank before it, as in trained vocabularies."""
+    for token, rank in ranks.items():
+        parts = [token[i : i + 1] for i in range(len(token))]
+        while len(parts) > 2:
+            best, at = min((ranks.get(a + b, rank), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+            if best >= rank:
+                return False
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return True
+
+
 class ByteBpe:
     """Encoder and decoder of one vocabulary, with the words met so far."""
 
@@ -87,6 +131,7 @@ class ByteBpe:
         self.db.execute("CREATE TABLE pieces AS FROM given")
         self.db.unregister("given")
         self.words, self.run_ids = IdMemory(REMEMBERED), IdMemory(REMEMBERED)
+        self.ranks, self._long = ranks, None
 
     @classmethod
     def shared(cls, lines: list[str], pattern: str) -> ByteBpe:
@@ -96,6 +141,12 @@ class ByteBpe:
             cls._shared[key] = cls(lines, pattern)
         return cls._shared[key]
 
+    def long_query(self) -> str:
+        """How to contract long words; vocabularies that are not :func:`ascending` need one merge after the other."""
+        if self._long is None:
+            self._long = CONTRACT_LONG.format(reach=max(map(len, self.ranks))) if ascending(self.ranks) else CONTRACT
+        return self._long
+
     def _contract(self, words: list[str]) -> None:
         """Encode new words; those of similar length share a query, so that short ones need not wait."""
         sizes: dict[int, list[str]] = {}
@@ -112,7 +163,8 @@ class ByteBpe:
                 }
             )
             self.db.register("bytes", table)
-            tokens = self.db.sql(CONTRACT).to_arrow_table()["tokens"].combine_chunks()
+            query = self.long_query() if max(map(len, group)) > LONG_WORD else CONTRACT
+            tokens = self.db.sql(query).to_arrow_table()["tokens"].combine_chunks()
             self.words.add(group, np.asarray(tokens.flatten()), np.asarray(tokens.value_lengths(), np.int64))
 
     def encode(self, column: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -148,8 +200,7 @@ def encode_texts(docs: DataFrame, ranks: list[str], pattern: str, id_col: str =
 
     ``ranks`` are the lines of a rank file.  ``with_bytes`` adds what the ids decode
     to as ``bytes``, in the same pass.  One row per input row; NULL and empty
-    texts have no ids.  A single word is contracted pair by pair, so a text that is
-    one word of many thousand letters takes time with the square of its length.
+    texts have no ids.
     """
     lines = docs.sparkSession.sparkContext.broadcast(ranks)
 

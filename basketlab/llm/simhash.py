@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,20 @@ def _segments(count: int) -> list[tuple[int, int]]:
     return [(a, b - a) for a, b in zip(cuts, cuts[1:])]
 
 
+def cheapest_segments(fingerprints: int, max_distance: int) -> int:
+    """Number of segments that needs the fewest lookups and comparisons for so many fingerprints.
+
+    Fewer segments are longer: they need larger balls, but fewer fingerprints share a value.
+    """
+
+    def cost(segments: int) -> float:
+        width = BITS // segments
+        lookups = segments * sum(comb(width, r) for r in range(max_distance // segments + 1))
+        return lookups * (1 + fingerprints / 2**width)
+
+    return min(range(2, max(max_distance, 2) + 1), key=cost)
+
+
 def _signed(value: int) -> int:
     return value - (1 << BITS) if value >> (BITS - 1) else value
 
@@ -122,20 +137,26 @@ def near_duplicates(
     text_col: str = "text",
     words_per_shingle: int = 5,
     max_distance: int = 3,
-    segments: int = 3,
+    segments: int | None = None,
 ) -> DataFrame:
     """Groups of near-duplicate texts: ``(<id_col>, fp bigint, component_id)``.
 
     Texts link if their fingerprints differ in at most ``max_distance`` bits;
     ``component_id`` is the smallest id reachable over links.  One row per input
     row, repeated rows and ids included.  NULL and blank texts have fingerprint
-    0 and link like any other.  A NULL id keeps its row and never names a group,
+    0 and link like any other.  ``segments`` is chosen by the number of
+    fingerprints if not given.  A NULL id keeps its row and never names a group,
     unless the group has no other id.
     """
     found = stored(fingerprints(docs, id_col, text_col, words_per_shingle).withColumnRenamed(id_col, "id"))
     fps = stored(found.groupBy("fp").agg(F.min("id").alias("first_id")))
-    clusters = component_labels(fps.select("fp"), _one_bit_links(fps.select("fp")), "fp").withColumnRenamed("label", "cluster")
-    clusters = stored(clusters)
+    if max_distance > 1:
+        joined = component_labels(fps.select("fp"), _one_bit_links(fps.select("fp")), "fp").withColumnRenamed("label", "cluster")
+        clusters = stored(joined)
+    else:
+        # Members of such a cluster may be two bits apart.
+        clusters = fps.select("fp", F.col("fp").alias("cluster"))
+    segments = segments or cheapest_segments(clusters.count(), max_distance)
     heads = clusters.select(F.col("cluster").alias("fp")).distinct()
     merged = component_labels(heads, _near_links(clusters, max_distance, segments), "fp")
     groups = (
