@@ -15,7 +15,7 @@ from pyspark.sql.utils import AnalysisException
 
 from basketlab.functions.dates import load_day, parse_invoice_day
 from basketlab.operators.reports import with_weekday
-from basketlab.streaming.keyed import merge_batch
+from basketlab.streaming.keyed import KeyedTable, read_keyed
 
 INVOICE_SCHEMA = (
     "invoice_no string, stock_code string, description string, quantity int, invoice_date string, "
@@ -66,20 +66,22 @@ def stage_invoices(stream: DataFrame, sink: str, checkpoint_dir: str, available_
 def product_line_counts(stream: DataFrame, sink: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Running count per description (NULL is a group) of lines carrying a quantity.
 
-    The sink is a keyed table with one row per description, in which every batch
-    replaces the totals that it changed.
+    The sink is a keyed table, to which every batch adds the totals that it changed.
     """
     counts = stream.groupBy("description").agg(F.count("quantity").alias("qcount"))
 
-    def write_batch(df: DataFrame, batch_id: int) -> None:
-        merge_batch(df, sink, batch_id, "description", lambda rows: rows.groupBy("description").agg(F.max("qcount").alias("qcount")))
-
-    w = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch)
+    table = KeyedTable(sink, _latest_counts)
+    w = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(table.add)
     return _trigger(w, available_now).start()
 
 
+def _latest_counts(rows: DataFrame) -> DataFrame:
+    """Running counts only grow, so the latest is the largest."""
+    return rows.groupBy("description").agg(F.max("qcount").alias("qcount"))
+
+
 def read_product_line_counts(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).select("description", "qcount")
+    return read_keyed(spark, sink, _latest_counts).select("description", "qcount")
 
 
 def basket_upsert(stream: DataFrame, table: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
@@ -90,25 +92,25 @@ def basket_upsert(stream: DataFrame, table: str, checkpoint_dir: str, available_
     """
     per_batch = stream.select("invoice_no", "description", "loaded_at")
 
-    def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("invoice_no").agg(
-            F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-            F.max("last_loaded_at").alias("last_loaded_at"),
-        )
+    upserts = KeyedTable(table, _merged_baskets)
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        new = df.groupBy("invoice_no").agg(
-            F.collect_set("description").alias("items"), F.max("loaded_at").alias("last_loaded_at")
-        )
-        merge_batch(new, table, batch_id, "invoice_no", merge)
+        upserts.add(df.select("invoice_no", F.array_compact(F.array("description")).alias("items"), F.col("loaded_at").alias("last_loaded_at")), batch_id)
 
     w = per_batch.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch)
     return _trigger(w, available_now).start()
 
 
+def _merged_baskets(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("invoice_no").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+        F.max("last_loaded_at").alias("last_loaded_at"),
+    )
+
+
 def read_baskets(spark: SparkSession, table: str) -> DataFrame:
     """The keyed basket table: one row per invoice with merged ``items`` and ``last_loaded_at``."""
-    return spark.read.parquet(table).select("invoice_no", "items", "last_loaded_at")
+    return read_keyed(spark, table, _merged_baskets).select("invoice_no", "items", "last_loaded_at")
 
 
 def daily_products(stream: DataFrame, sink: str, checkpoint_dir: str, available_now: bool = True,

@@ -1,42 +1,98 @@
 """Keyed Parquet tables that take in batches of changes.
 
-The table is split into parts by a hash of its key.  A batch is merged with the
-parts it touches, and only these are rewritten.
+Each batch is written as a small run of files with one row per key, and readers
+merge the runs.  A run is folded into the one before it once it is at least half as
+large.  Run sizes so fall by half from one to the next: there are few of them, and a
+row is only rewritten a few times, however large the table and however many
+batches arrive.  A batch leaves all larger runs untouched.
+
+A run is named by its first and last batch, and a folded run replaces those that
+it covers as soon as it is complete.  No other state is kept, so a job can break
+off anywhere and go on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-PARTS = 64
+
+class Run(NamedTuple):
+    """Folder with the changes of consecutive batches, and its size in bytes."""
+
+    first: int
+    last: int
+    path: str
+    size: int
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _path(spark: SparkSession, path: str):
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
+def live_runs(spark: SparkSession, table: str) -> list[Run]:
+    """Complete runs that no other run covers, oldest first; none if the table does not exist."""
+    files, folder = _path(spark, table)
+    found = []
+    for entry in files.listStatus(folder) if files.exists(folder) else []:
+        name, path = entry.getPath().getName(), entry.getPath().toString()
+        if name.startswith("batches_") and files.exists(_path(spark, f"{path}/_SUCCESS")[1]):
+            first, last = map(int, name.split("_")[1:])
+            found.append(Run(first, last, path, files.getContentSummary(entry.getPath()).getLength()))
+    live: list[Run] = []
+    for run in sorted(found, key=lambda r: (r.first, -r.last)):
+        if not live or run.last > live[-1].last:
+            live.append(run)
+    return live
 
 
-def merge_batch(batch: DataFrame, table: str, batch_id: int, key: str, merge: Callable[[DataFrame], DataFrame]) -> None:
-    """Merge ``batch`` into ``table``, which has one row per ``key``.
+def read_keyed(spark: SparkSession, table: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The table with one row per key."""
+    runs = live_runs(spark, table)
+    rows = spark.read.parquet(*[r.path for r in runs])
+    return merge(rows) if len(runs) > 1 else rows
 
-    ``merge`` takes the old rows of the touched parts together with the new ones
-    and returns one row per key with the same columns.  The merged parts are
-    first written beside the table under the batch's number.  A replayed batch
-    finds them there and only puts them in place again, so it changes nothing,
-    also if the first attempt broke off while parts were being replaced.
+
+class KeyedTable:
+    """Writer of one table, used for as long as a stream runs.
+
+    ``merge`` takes rows of several batches and returns one row per key with the same
+    columns; it must not matter in which steps rows are merged.  Runs that have
+    been folded are removed one batch later, so that readers can finish.  This holds for
+    runs that this writer wrote; those of an earlier writer stay beside the table's
+    live ones, where no reader looks at them.
     """
-    spark = batch.sparkSession
-    merged = f"{table.rstrip('/')}_merged/batch_id={int(batch_id)}"
-    if not _exists(spark, f"{merged}/_SUCCESS"):
-        rows = batch.withColumn("part", F.pmod(F.xxhash64(key), F.lit(PARTS)).cast("int"))
-        if _exists(spark, table):
-            # At most one number per part.
-            touched = [r["part"] for r in rows.select("part").distinct().collect()]
-            rows = spark.read.schema(rows.schema).parquet(table).where(F.col("part").isin(touched)).select(*rows.columns).unionByName(rows)
-        new = merge(rows.drop("part")).withColumn("part", F.pmod(F.xxhash64(key), F.lit(PARTS)).cast("int"))
-        new.write.mode("overwrite").parquet(merged)
-    placed = spark.read.parquet(merged).repartition("part")
-    placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(table)
+
+    def __init__(self, table: str, merge: Callable[[DataFrame], DataFrame]):
+        self.table, self.merge = table.rstrip("/"), merge
+        self._written: set[str] = set()
+        self._folded: list[str] = []
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        path = f"{self.table}/batches_{first}_{last}"
+        rows.write.mode("overwrite").parquet(path)
+        self._written.add(path)
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in a batch; one that the table already holds changes nothing."""
+        spark = batch.sparkSession
+        for path in self._folded:
+            files, folder = _path(spark, path)
+            files.delete(folder, True)
+        self._folded = []
+        runs = live_runs(spark, self.table)
+        if not any(r.first <= batch_id <= r.last for r in runs):
+            self._write(self.merge(batch), batch_id, batch_id)
+            runs = live_runs(spark, self.table)
+        start, size = len(runs) - 1, runs[-1].size
+        while start and runs[start - 1].size <= 2 * size:
+            start -= 1
+            size += runs[start].size
+        folded = runs[start:]
+        if len(folded) > 1:
+            self._write(self.merge(spark.read.parquet(*[r.path for r in folded])), folded[0].first, folded[-1].last)
+            names = [f"{self.table}/batches_{r.first}_{r.last}" for r in folded]
+            self._folded = [n for n in names if n in self._written]

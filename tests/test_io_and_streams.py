@@ -12,7 +12,7 @@ from pyspark.sql.utils import AnalysisException
 
 from basketlab.sources import files
 from basketlab.plans import streams as streams_plan
-from basketlab.streaming.keyed import merge_batch
+from basketlab.streaming.keyed import KeyedTable, live_runs, read_keyed
 from basketlab.streaming import invoices as streams
 from basketlab.streaming import loads
 
@@ -103,8 +103,7 @@ def test_basket_upsert_merges_late_lines_and_replays(spark, tmp_out):
         streams.basket_upsert(streams.invoice_stream(spark, land + "/*"), table, ck).awaitTermination()
     got = {r.invoice_no: (r["items"], r.last_loaded_at) for r in streams.read_baskets(spark, table).collect()}
     assert got["1"][0] == ["MUG", "TEA"] and got["2"][0] == []
-    # The table itself has one row per invoice.
-    assert spark.read.parquet(table).count() == 2
+    assert streams.read_baskets(spark, table).count() == 2
 
 
 def test_keyed_table_takes_batches_replays_and_restarts(spark, tmp_out):
@@ -116,13 +115,53 @@ def test_keyed_table_takes_batches_replays_and_restarts(spark, tmp_out):
     def batch(*rows):
         return spark.createDataFrame(list(rows), "k string, n bigint")
 
-    merge_batch(batch(("a", 1), ("b", 1), (None, 1)), table, 0, "k", merge)
-    merge_batch(batch(("a", 1), ("c", 1), (None, 1)), table, 1, "k", merge)
-    want = {("a", 2), ("b", 1), ("c", 1), (None, 2)}
-    assert {(r.k, r.n) for r in spark.read.parquet(table).collect()} == want
+    def rows():
+        return sorted(map(tuple, read_keyed(spark, table, merge).collect()), key=str)
+
+    writer = KeyedTable(table, merge)
+    writer.add(batch(("a", 1), ("b", 1), (None, 1)), 0)
+    writer.add(batch(("a", 1), ("c", 1), (None, 1)), 1)
+    want = [("a", 2), ("b", 1), ("c", 1), (None, 2)]
+    assert rows() == want
     # A replay adds nothing, although this merge would count the rows again.
-    merge_batch(batch(("a", 1), ("c", 1), (None, 1)), table, 1, "k", merge)
-    assert {(r.k, r.n) for r in spark.read.parquet(table).collect()} == want
+    writer.add(batch(("a", 1), ("c", 1), (None, 1)), 1)
+    assert rows() == want
+    # After a restart another writer goes on, beside a run that broke off.
+    os.makedirs(os.path.join(table, "batches_0_9"))
+    KeyedTable(table, merge).add(batch(("a", 1), ("c", 1), (None, 1)), 1)
+    KeyedTable(table, merge).add(batch(("b", 5)), 2)
+    assert rows() == [("a", 2), ("b", 6), ("c", 1), (None, 2)]
+
+
+def test_small_batches_leave_a_large_keyed_table_untouched(spark, tmp_out):
+    table = os.path.join(tmp_out, "table")
+
+    def merge(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    writer = KeyedTable(table, merge)
+    writer.add(spark.range(200_000).selectExpr("id k", "1L n"), 0)
+    large = live_runs(spark, table)[0]
+    for i in range(1, 12):
+        writer.add(spark.range(i, i + 50).selectExpr("id k", "1L n"), i)
+        assert live_runs(spark, table)[0] == large
+    assert read_keyed(spark, table, merge).agg(F.count("*"), F.sum("n")).first()[:] == (200_000, 200_550)
+    # Few runs are left, and folded ones have gone, but for those of the last batch.
+    assert len(live_runs(spark, table)) < 6 and len(os.listdir(table)) < 10
+
+
+def test_days_become_final_in_utc_whatever_the_session(spark, tmp_out):
+    sink = os.path.join(tmp_out, "sink")
+    # 2023-01-09 20:00 UTC is the next day in Tokyo, but the bound of 2 January has not passed.
+    rows = [(dt.date(2023, 1, 2), "TEA", 1673294400), (dt.date(2023, 1, 1), "MUG", 1672600000)]
+    spark.createDataFrame(rows, "day date, description string, s bigint").selectExpr("day", "description", "timestamp_seconds(s) last_loaded_at").write.parquet(sink)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            assert [r["day"] for r in streams.read_daily_products(spark, sink, final_only=True).collect()] == [dt.date(2023, 1, 1)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
 
 
 def test_product_line_counts_survive_a_restart(spark, tmp_out):
@@ -131,7 +170,7 @@ def test_product_line_counts_survive_a_restart(spark, tmp_out):
         rows = [_row("1", "TEA", "1/2/2023", T0), _row("2", None, "1/2/2023", T0), _row("3", "MUG", "1/2/2023", T0, None)]
         _lines(spark, rows).coalesce(1).write.parquet(os.path.join(land, f"f{i}"))
         streams.product_line_counts(streams.invoice_stream(spark, land), sink, ck).awaitTermination()
-    assert sorted(map(tuple, spark.read.parquet(sink).select("description", "qcount").collect()), key=str) == [
+    assert sorted(map(tuple, streams.read_product_line_counts(spark, sink).collect()), key=str) == [
         ("MUG", 0),
         ("TEA", 2),
         (None, 2),
