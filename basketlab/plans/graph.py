@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.operators import communities, graph, itemsets
+from basketlab.operators import communities, graph, influence, itemsets
 from basketlab.operators.mining import frequent_itemsets
 from basketlab.plans.common import EXPLORE_SUPPORT, copurchase_pairs, description_baskets, description_itemsets
 from basketlab.session import checkpoint, fresh_dir
@@ -122,8 +122,17 @@ def itemsets_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None =
     return read_itemsets(spark, path)
 
 
-def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products grouped into communities of the frequent-pair graph, an edge weighing the baskets with both."""
+def _weighted_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edges ``(src, dst, weight)`` of the frequent-pair graph; an edge weighs the baskets with both products."""
     pairs = itemsets.itemsets_of_size(description_itemsets(spark, data_dir), 2)
-    edges = pairs.select(F.col("items")[0].alias("src"), F.col("items")[1].alias("dst"), F.col("freq").alias("weight"))
-    return communities.communities(edges)
+    return pairs.select(F.col("items")[0].alias("src"), F.col("items")[1].alias("dst"), F.col("freq").alias("weight"))
+
+
+def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products grouped into communities that are bought together more than their popularity explains."""
+    return communities.communities(_weighted_frequent_pairs(spark, data_dir))
+
+
+def product_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each product leads to others, directly or through products between them."""
+    return influence.influence(_weighted_frequent_pairs(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlab.functions.dates import parse_invoice_day
-from basketlab.operators import matching, refunds, sales, sequences, similar, tastes, valuable
+from basketlab.operators import demand, matching, refunds, sales, sequences, similar, tastes, valuable
 from basketlab.operators.apriori import frequent_itemsets_apriori
 from basketlab.operators.baskets import build_baskets
 from basketlab.operators.mining import single_consequent_rules
@@ -99,3 +99,10 @@ def similar_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the sales of each product changed with each change of its price."""
     return sales.price_effects(invoice_lines(spark, data_dir), read_table(spark, data_dir, "product_prices"))
+
+
+def demand_forecast(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Weekly sales of every product for the last and the next quarter; a CSV report compares the errors with last year's."""
+    forecast, errors = demand.demand_forecast(invoice_lines(spark, data_dir))
+    write_report_csv(errors, report_dir or fresh_dir(spark, "forecast_trial"))
+    return forecast

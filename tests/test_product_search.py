@@ -10,10 +10,13 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from basketlab.operators import refunds, sales, sequences, similar, valuable
 from basketlab.operators.communities import communities
+from basketlab.operators.demand import demand_forecast
+from basketlab.operators.influence import influence
 
 SCHEMA = "invoice_no string, stock_code string, description string, quantity int, invoice_date_ws string, customer_id bigint"
 
@@ -71,6 +74,8 @@ def test_no_lines_give_no_results(spark):
     assert similar.similar_texts(none, "description", "stock_code", 0.6).count() == 0
     assert sales.price_effects(none, spark.createDataFrame([("a", dt.date(2022, 1, 1), 5)], "stock_code string, valid_from date, price_pence bigint")).count() == 0
     assert valuable.valuable_itemsets(spark.createDataFrame([], "basket string, item string, pence bigint"), 0.1).count() == 0
+    assert demand_forecast(none)[0].count() == 0
+    assert influence(spark.createDataFrame([], "src string, dst string, weight bigint")).count() == 0
     assert communities(spark.createDataFrame([], "src string, dst string, weight bigint")).count() == 0
 
 
@@ -204,3 +209,40 @@ def test_communities_are_as_good_as_greedy_merging_and_linked(spark, hub):
             reached.add(v)
             todo += [u for a, b, _ in edges for u in ((b,) if a == v else (a,) if b == v else ()) if group[u] == name and u not in reached]
         assert len(reached) == sizes[name]
+
+
+@pytest.mark.parametrize("shared_edges", [0, 1000])
+def test_influence_equals_the_solved_equations(spark, shared_edges):
+    edges = [("a", "b", 3), ("b", "c", 1), ("c", "d", 7), ("d", "a", 2), ("d", "e", 1), ("x", "y", 5)]
+    names = sorted({v for e in edges for v in e[:2]})
+    steps = np.zeros((7, 7))
+    for a, b, w in edges:
+        steps[names.index(a), names.index(b)] = steps[names.index(b), names.index(a)] = w
+    steps /= steps.sum(1, keepdims=True)
+    want = 0.15 * np.linalg.inv(np.eye(7) - 0.85 * steps)
+    got = influence(spark.createDataFrame(edges, "src string, dst string, weight bigint"), shared_edges=shared_edges).collect()
+    assert len(got) == (want > 0).sum() == 29
+    for r in got:
+        assert r["score"] == pytest.approx(want[names.index(r["source"]), names.index(r["item"])], rel=2e-3)
+
+
+def test_forecast_follows_the_level_and_the_season(spark):
+    rng, start = random.Random(3), dt.date(2021, 1, 4)
+    rows = []
+    for week in range(130):
+        # Made-up sales that double every winter.
+        season = 2 if week % 52 < 26 else 1
+        for code, level in (("a", 40), ("b", 400)):
+            day = start + dt.timedelta(7 * week + rng.randrange(7))
+            rows.append((f"{week}{code}", code, None, season * level + rng.randrange(level // 4), f"{day.month}/{day.day}/{day.year}", None))
+    rows.append(("1", "new", None, 5, rows[-1][4], None))
+    found, errors = demand_forecast(spark.createDataFrame(rows + rows[:9], SCHEMA))
+    got = found.toPandas()
+    assert len(got) == 3 * 26 and got["forecast"].notna().all() and (got["forecast"] >= 0).all()
+    assert got["week"].min() == start + dt.timedelta(7 * 117) and got["units"].isna().sum() == 39
+    sold = {(r[1], start + dt.timedelta(7 * i)): r[3] for i in range(130) for r in rows[2 * i : 2 * i + 2]}
+    for r in got.itertuples():
+        if r.stock_code != "new":
+            assert r.last_year == sold[r.stock_code, r.week - dt.timedelta(364)]
+            assert abs(r.forecast - r.last_year) < 0.35 * r.last_year
+    assert {r["method"] for r in errors.collect()} == {"forecast", "last_year"}
