@@ -100,7 +100,8 @@ def _one_bit_links(fps: DataFrame) -> DataFrame:
     cleared = F.transform(F.filter(masks, lambda m: F.col("fp").bitwiseAND(m) != 0), lambda m: F.col("fp").bitwiseXOR(m))
     near = fps.select("fp", F.explode(F.concat(F.array("fp"), cleared)).alias("shared"))
     hubs = near.groupBy("shared").agg(F.min("fp").alias("src"), F.max("fp").alias("most")).where("src != most")
-    return near.join(hubs.select("shared", "src"), "shared").where("fp != src").select("src", F.col("fp").alias("dst"))
+    # Spark estimates exploded rows by the few bytes they come from and would broadcast them, hence the hint.
+    return near.hint("merge").join(hubs.select("shared", "src"), "shared").where("fp != src").select("src", F.col("fp").alias("dst"))
 
 
 def _near_links(clusters: DataFrame, max_distance: int, segments: int) -> DataFrame:
@@ -124,7 +125,7 @@ def _near_links(clusters: DataFrame, max_distance: int, segments: int) -> DataFr
     table_rows = clusters.select(F.col("fp").alias("b"), F.col("cluster").alias("dst"), F.inline(table))
     looked_up = clusters.select(F.col("fp").alias("a"), F.col("cluster").alias("src"), F.inline(F.flatten(balls)))
     return (
-        looked_up.join(table_rows, ["part", "value"])
+        looked_up.hint("merge").join(table_rows, ["part", "value"])
         .where((F.col("src") < F.col("dst")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance))
         .select("src", "dst")
         .distinct()
