@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from basketlab.functions.dates import parse_invoice_day
 from basketlab.session import stored
 
+# What customers follow is written out every this many products; in between it is cached.
+STORE_EVERY = 4
+
 
 def purchase_sequences(lines: DataFrame, min_share: float, min_customers: int = 2) -> DataFrame:
     """Sequences of two or more codes that customers bought on ascending days: ``(codes, customers)``.
@@ -36,21 +39,40 @@ def purchase_sequences(lines: DataFrame, min_share: float, min_customers: int =
         return counts.where((F.col("customers") >= min_customers) & (F.col("customers") >= F.lit(min_share) * F.lit(total)))
 
     popular = frequent(days.groupBy("code").agg(F.count(F.lit(1)).alias("customers")))
-    days = stored(days.join(popular.select("code"), "code"), "product_days")
-    followed = days.select("customer_id", F.array("code").alias("codes"), F.col("days")[0].alias("end"))
-    tried, levels = followed.join(days, "customer_id"), []
+    level, levels = stored(popular.select("code", F.array("code").alias("codes"), F.monotonically_increasing_id().alias("number")), "sequences"), []
+    # What customers follow stays in their partitions, so that hardly more than counts is shuffled.
+    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    own = stored(days.join(level.select("code", "number"), "code"), "product_days")
+    entries = F.map_from_entries(F.collect_list(F.struct("code", "days"))).alias("history")
+    histories = own.repartition(parts, "customer_id").groupBy("customer_id").agg(entries).persist()
+    followed = own.select("customer_id", "number", F.col("days")[0].alias("end")).repartition(parts, "customer_id").persist()
+
+    def extended(by: DataFrame) -> DataFrame:
+        """What customers follow, made longer by the products ``by`` ``(number, code)`` that they bought later."""
+        tried = followed.join(by, "number").join(histories.hint("shuffle_hash"), "customer_id")
+        following = F.get(F.filter(F.col("history")[F.col("code")], lambda day: day > F.col("end")), F.lit(0))
+        return tried.withColumn("end", following).where("end is not null")
+
+    longer = level.select("number").crossJoin(level.select("code"))
     while True:
-        following = F.get(F.filter("days", lambda day: day > F.col("end")), F.lit(0))
-        grown = tried.select("customer_id", F.concat("codes", F.array("code")).alias("codes"), following.alias("end"))
-        grown = grown.where("end is not null").persist()
-        level = stored(frequent(grown.groupBy("codes").agg(F.count(F.lit(1)).alias("customers"))), "sequences")
-        levels.append(level)
-        followed = stored(grown.join(level.select("codes"), "codes"), "followed")
-        grown.unpersist()
-        if followed.isEmpty():
+        # Few sequences are frequent, so these tables are small once written and meet the customers where they are.
+        counts = frequent(extended(stored(longer, "candidates")).groupBy("number", "code").agg(F.count(F.lit(1)).alias("customers")))
+        codes = F.concat("codes", F.array("code")).alias("codes")
+        grown = counts.join(level.select("number", "codes"), "number").select("number", "code", codes, "customers")
+        level = stored(grown.withColumn("longer", F.monotonically_increasing_id()), "sequences")
+        levels.append(level.select("codes", "customers"))
+        if level.isEmpty():
             break
+        reached = extended(level.select("number", "code", "longer")).select("customer_id", F.col("longer").alias("number"), "end")
+        if len(levels) % STORE_EVERY == 0:
+            reached = stored(reached, "followed").repartition(parts, "customer_id")
+        before, followed = followed, reached.persist()
+        followed.count()
+        before.unpersist()
+        level = level.select(F.col("longer").alias("number"), "code", "codes")
         rest, start = F.slice("codes", F.lit(2), F.size("codes") - 1), F.slice("codes", F.lit(1), F.size("codes") - 1)
-        ends = level.select(start.alias("shared"), F.element_at("codes", -1).alias("code"))
-        longer = level.select("codes", rest.alias("shared")).join(ends, "shared").select("codes", "code")
-        tried = followed.join(longer, "codes").join(days, ["customer_id", "code"])
+        ends = level.select(start.alias("shared"), "code")
+        longer = level.select("number", rest.alias("shared")).join(ends, "shared").select("number", "code")
+    followed.unpersist()
+    histories.unpersist()
     return reduce(DataFrame.unionByName, levels)
