@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.functions.dates import parse_invoice_day
+from basketlab.operators.reports import dedupe_lines
 from basketlab.session import stored
 
 QUARTER, YEAR = 13, 52
@@ -25,7 +26,7 @@ DECAYS = (1.0, 0.98, 0.95, 0.9)
 def weekly_sales(lines: DataFrame) -> DataFrame:
     """Units sold per code and week, ``(stock_code, week, units)``; repeated lines count once."""
     day = parse_invoice_day("invoice_date_ws")
-    sold = lines.distinct().where("quantity > 0").select("stock_code", F.trunc(day, "week").alias("week"), "quantity")
+    sold = dedupe_lines(lines).where("quantity > 0").select("stock_code", F.trunc(day, "week").alias("week"), "quantity")
     return sold.where("week is not null").groupBy("stock_code", "week").agg(F.sum("quantity").alias("units"))
 
 

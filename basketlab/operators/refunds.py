@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlab.functions.dates import parse_invoice_day
+from basketlab.operators.reports import dedupe_lines
 from basketlab.session import stored
 
 PRODUCT = ["customer_id", "stock_code"]
@@ -54,7 +55,7 @@ def refund_matches(lines: DataFrame) -> DataFrame:
     without a purchase, so a refund's ``units`` add up to what it returned.
     """
     day = parse_invoice_day("invoice_date_ws").alias("day")
-    known = lines.distinct().select(*PRODUCT, "invoice_no", day, F.col("quantity").cast("bigint").alias("quantity"))
+    known = dedupe_lines(lines).select(*PRODUCT, "invoice_no", day, F.col("quantity").cast("bigint").alias("quantity"))
     known = known.where("customer_id is not null and day is not null and quantity != 0")
     moves = known.groupBy(*PRODUCT, "day", "invoice_no").agg(
         F.sum(F.greatest("quantity", F.lit(0))).alias("bought"), F.sum(F.greatest(-F.col("quantity"), F.lit(0))).alias("returned")

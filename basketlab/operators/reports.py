@@ -14,6 +14,9 @@ from basketlab.functions.dates import parse_invoice_day, weekday_name
 from basketlab.operators.numbering import number_rows
 from basketlab.sources.tables import INVOICE_COLUMNS
 
+# Lines that one task compares when repeated lines are removed.
+ROWS_PER_TASK = 500_000
+
 
 def with_weekday(lines: DataFrame, day_col: str = "invoice_date_ws") -> DataFrame:
     """Invoice lines with ``weekday`` (English full name of the sale day) after ``day_col``.
@@ -115,9 +118,15 @@ def distinct_items(lines: DataFrame, item_col: str = "description") -> DataFrame
     return lines.select(item_col).distinct()
 
 
-def dedupe_lines(lines: DataFrame) -> DataFrame:
-    """One copy of each distinct row, comparing every column (NULL equals NULL)."""
-    return lines.distinct()
+def dedupe_lines(lines: DataFrame, count: int | None = None) -> DataFrame:
+    """One copy of each distinct row, comparing every column (NULL equals NULL).
+
+    Tasks grow in number with the ``count`` of rows, not in size: lines are dealt
+    out before any are compared, as hardly any repeats would go earlier.
+    """
+    rows = lines.count() if count is None else count
+    parts = max(lines.sparkSession.sparkContext.defaultParallelism, rows // ROWS_PER_TASK + 1)
+    return lines.repartition(parts, *lines.columns).distinct()
 
 
 def invalid_invoice_dates(lines: DataFrame) -> DataFrame:

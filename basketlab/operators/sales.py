@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketlab.functions.dates import parse_invoice_day
 from basketlab.operators.numbering import number_rows
+from basketlab.operators.reports import dedupe_lines
 from basketlab.session import stored
 
 
@@ -146,7 +147,7 @@ def price_effects(lines: DataFrame, prices: DataFrame) -> DataFrame:
     new_units, sales_ratio)``; the ratio compares units per day and is NULL if none
     sold before.  Repeated lines count once.
     """
-    sold = lines.distinct().select("stock_code", parse_invoice_day("invoice_date_ws").alias("day"), "quantity")
+    sold = dedupe_lines(lines).select("stock_code", parse_invoice_day("invoice_date_ws").alias("day"), "quantity")
     daily = sold.where("day is not null and quantity > 0").groupBy("stock_code", "day").agg(F.sum("quantity").alias("units"))
     daily = stored(daily, "daily_sales")
     first, last = daily.agg(F.min("day"), F.max("day")).first()

@@ -13,10 +13,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from basketlab.operators import refunds, sales, sequences, similar, valuable
+from basketlab.operators import matching, refunds, reports, sales, sequences, similar, valuable
 from basketlab.operators.communities import communities
 from basketlab.operators.demand import demand_forecast
 from basketlab.operators.influence import influence
+from basketlab.sources.tables import INVOICE_COLUMNS
+from basketlab.streaming import loads
 
 SCHEMA = "invoice_no string, stock_code string, description string, quantity int, invoice_date_ws string, customer_id bigint"
 
@@ -246,3 +248,23 @@ def test_forecast_follows_the_level_and_the_season(spark):
             assert r.last_year == sold[r.stock_code, r.week - dt.timedelta(364)]
             assert abs(r.forecast - r.last_year) < 0.35 * r.last_year
     assert {r["method"] for r in errors.collect()} == {"forecast", "last_year"}
+
+
+def tables_written(monkeypatch, module) -> list[tuple[str, list[str]]]:
+    """Name and columns of every intermediate table that the module writes from now on."""
+    written, write = [], module.stored
+    monkeypatch.setattr(module, "stored", lambda df, name="stage": written.append((name, df.columns)) or write(df, name))
+    return written
+
+
+def test_customers_are_never_stored_with_the_codes_they_follow(spark, monkeypatch):
+    written = tables_written(monkeypatch, sequences)
+    rows = [(f"{c}{d}", code, None, 1, f"3/{d}/2022", c) for c in range(3) for d in range(1, 7) for code in "ab"]
+    assert sequences.purchase_sequences(spark.createDataFrame(rows, SCHEMA), 0.5).count() == sum(2**n for n in range(2, 7))
+    assert written and not [name for name, columns in written if {"customer_id", "codes"} <= set(columns)]
+
+
+def test_more_lines_get_more_tasks_when_repeats_are_removed(spark):
+    lines = spark.range(9).selectExpr("id % 3 as id")
+    distinct = reports.dedupe_lines(lines, 20 * reports.ROWS_PER_TASK)
+    assert distinct.rdd.getNumPartitions() == 21 and distinct.count() == 3
