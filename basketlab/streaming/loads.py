@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from basketlab.functions.dates import load_day
-from basketlab.operators.reports import with_weekday
+from basketlab.operators.reports import dedupe_lines, with_weekday
 from basketlab.sources.tables import INVOICE_COLUMNS
 
 STAGED_COLUMNS = INVOICE_COLUMNS[:6] + ["weekday"] + INVOICE_COLUMNS[6:]
@@ -47,11 +47,12 @@ def apply_loads(lines: DataFrame, table: str, registry: str, days: list | None =
     if days is not None:
         staged = staged.where(F.col("load_day").isin(list(days)))
     # The batch's days, at most one per calendar day, are planned on the driver.
-    batch_days = sorted(r.load_day for r in staged.select("load_day").distinct().collect() if r.load_day)
+    sizes = {r["load_day"]: r["count"] for r in staged.groupBy("load_day").count().collect()}
+    batch_days = sorted(day for day in sizes if day)
     if not batch_days:
         return 0
     months = sorted({d.replace(day=1) for d in batch_days})
-    pending = staged.distinct().withColumn("load_month", F.trunc("load_day", "month"))
+    pending = dedupe_lines(staged, sum(sizes.values())).withColumn("load_month", F.trunc("load_day", "month"))
     existing = _read_or_none(spark, table)
     if existing is not None:
         same_days = existing.where(F.col("load_month").isin(months) & F.col("load_day").isin(batch_days))

@@ -268,3 +268,13 @@ def test_more_lines_get_more_tasks_when_repeats_are_removed(spark):
     lines = spark.range(9).selectExpr("id % 3 as id")
     distinct = reports.dedupe_lines(lines, 20 * reports.ROWS_PER_TASK)
     assert distinct.rdd.getNumPartitions() == 21 and distinct.count() == 3
+
+
+def test_loads_deal_out_lines_by_their_number(spark, monkeypatch, tmp_out):
+    counts, dedupe = [], reports.dedupe_lines
+    monkeypatch.setattr(loads, "dedupe_lines", lambda lines, count: counts.append(count) or dedupe(lines, count), raising=False)
+    row = ("1", "a", "A", 1, "1/2/2022 9:00", "1/2/2022", None, None)
+    days = [dt.datetime(2022, 1, day, 12) for day in (2, 2, 3)]
+    kinds = "string string string int string string bigint string timestamp".split()
+    lines = spark.createDataFrame([(*row, day) for day in days], ", ".join(map(" ".join, zip(INVOICE_COLUMNS, kinds))))
+    assert loads.apply_loads(lines, f"{tmp_out}/table", f"{tmp_out}/registry") == 2 and counts == [3]
