@@ -21,6 +21,8 @@ def baskets_holding(baskets: DataFrame, itemsets: DataFrame, items_col: str = "i
     # An item that no basket holds leaves its itemsets without a match.
     rarest = F.min(F.struct(F.coalesce("_n", F.lit(0)).alias("n"), F.col("_key").alias("item")))["item"]
     keyed = wanted.join(counts, "_key", "left").groupBy("itemset").agg(rarest.alias("_key"))
+    # Once written, a small table of itemsets is known to be small and goes to the baskets, not these to it.
+    keyed = stored(keyed, "itemset_keys")
     held = F.size(F.array_except("itemset", items_col)) == 0
     return members.join(keyed, "_key").where(held).drop("_key")
 

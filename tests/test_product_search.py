@@ -278,3 +278,10 @@ def test_loads_deal_out_lines_by_their_number(spark, monkeypatch, tmp_out):
     kinds = "string string string int string string bigint string timestamp".split()
     lines = spark.createDataFrame([(*row, day) for day in days], ", ".join(map(" ".join, zip(INVOICE_COLUMNS, kinds))))
     assert loads.apply_loads(lines, f"{tmp_out}/table", f"{tmp_out}/registry") == 2 and counts == [3]
+
+
+def test_few_itemsets_are_sent_to_the_baskets(spark):
+    baskets = spark.createDataFrame([(1, ["a", "b"]), (2, ["b"])], "basket int, items array<string>")
+    found = matching.baskets_holding(baskets, spark.createDataFrame([(["a", "b"],), (["b"],)], "itemset array<string>"))
+    assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["basket"], r["itemset"]) for r in found.collect()) == [(1, ["a", "b"]), (1, ["b"]), (2, ["b"])]
