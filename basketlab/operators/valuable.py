@@ -37,9 +37,10 @@ def valuable_itemsets(amounts: DataFrame, min_share: float, min_baskets: int = 2
     entries = F.array_sort(F.collect_list(F.struct("no", "pence"))).alias("rest")
     baskets = amounts.join(items, "item").groupBy("basket").agg(entries)
     held = baskets.where(F.size("rest") > 1).select("basket", F.array().cast("array<int>").alias("set"), F.lit(0).cast("bigint").alias("pence"), "rest")
-    levels, size = [], 0
+    # Written out, occurrences are read in pieces of a limited size, however many there are.
+    held, levels, size = stored(held, "occurrences"), [], 0
     while True:
-        held, size = held.persist(), size + 1
+        size += 1
         grown = held.select("basket", "set", "pence", "rest", F.posexplode("rest").alias("at", "added")).select(
             "basket",
             F.concat("set", F.array("added.no")).alias("set"),
@@ -53,9 +54,7 @@ def valuable_itemsets(amounts: DataFrame, min_share: float, min_baskets: int = 2
         level = stored(sums.where((F.col("freq") >= min_baskets) & (F.col("bound") >= least)), "valuable_sets")
         if size > 1:
             levels.append(level.where(F.col("value_pence") >= least).select("set", "freq", "value_pence"))
-        following = stored(grown.where(F.size("rest") > 0).join(level.select("set"), "set", "left_semi"), "occurrences")
-        held.unpersist()
-        held = following
+        held = stored(grown.where(F.size("rest") > 0).join(level.select("set"), "set", "left_semi"), "occurrences")
         if held.isEmpty():
             break
     found = reduce(DataFrame.unionByName, levels) if levels else level.where("false").select("set", "freq", "value_pence")

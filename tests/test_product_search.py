@@ -285,3 +285,11 @@ def test_few_itemsets_are_sent_to_the_baskets(spark):
     found = matching.baskets_holding(baskets, spark.createDataFrame([(["a", "b"],), (["b"],)], "itemset array<string>"))
     assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
     assert sorted((r["basket"], r["itemset"]) for r in found.collect()) == [(1, ["a", "b"]), (1, ["b"]), (2, ["b"])]
+
+
+def test_first_occurrences_are_written_before_they_are_extended(spark, monkeypatch):
+    written = tables_written(monkeypatch, valuable)
+    amounts = spark.createDataFrame([(b, i, 5) for b in range(3) for i in "ab"], "basket int, item string, pence bigint")
+    assert valuable.valuable_itemsets(amounts, 0.1).count() == 1
+    names = [name for name, _ in written]
+    assert names.index("occurrences") < names.index("valuable_sets")
