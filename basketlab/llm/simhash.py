@@ -9,7 +9,7 @@ up the small Hamming ball around each of its segments in a table of all
 fingerprints' segments, and the complete distance is then checked.
 
 Equal fingerprints are one table row.  Fingerprints that are one bit apart
-are joined up first, through the values they share when one set bit is
+are gathered first, through the values they share when one set bit is
 cleared; the search then only reports links between such clusters.  A large
 group of copies therefore yields about as many links as it has members, not
 one for every pair.
@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlab.llm.batches import text_slices, texts
-from basketlab.llm.components import component_labels
+from basketlab.llm.components import component_labels, downward_links, hook_links
 from basketlab.session import stored
 
 BITS = 64
@@ -151,23 +151,24 @@ def near_duplicates(
     """
     found = stored(fingerprints(docs, id_col, text_col, words_per_shingle).withColumnRenamed(id_col, "id"))
     fps = stored(found.groupBy("fp").agg(F.min("id").alias("first_id")))
+    keys = fps.select("fp")
     if max_distance > 1:
-        joined = component_labels(fps.select("fp"), _one_bit_links(fps.select("fp")), "fp").withColumnRenamed("label", "cluster")
-        clusters = stored(joined)
+        # Two rounds gather most close fingerprints; the search for components below settles the rest.
+        close = hook_links(hook_links(downward_links(_one_bit_links(keys))))
+        heads = close.groupBy(F.col("v").alias("fp")).agg(F.min("u").alias("head"))
+        joined = keys.hint("merge").join(heads, "fp", "left")
+        clusters = stored(joined.select("fp", F.coalesce("head", "fp").alias("cluster")))
     else:
         # Members of such a cluster may be two bits apart.
-        clusters = fps.select("fp", F.col("fp").alias("cluster"))
-    segments = segments or cheapest_segments(clusters.count(), max_distance)
-    heads = clusters.select(F.col("cluster").alias("fp")).distinct()
-    merged = component_labels(heads, _near_links(clusters, max_distance, segments), "fp")
-    groups = (
-        clusters.join(merged.select(F.col("fp").alias("cluster"), "label"), "cluster")
-        .select("fp", "label")
-        .join(fps, "fp")
-    )
+        close, clusters = None, keys.withColumn("cluster", F.col("fp"))
+    links = _near_links(clusters, max_distance, segments or cheapest_segments(fps.count(), max_distance))
+    if close is not None:
+        links = links.unionByName(close.select(F.col("u").alias("src"), F.col("v").alias("dst")))
+    # Every join is between tables that grow with the documents, so none may be broadcast.
+    groups = stored(component_labels(keys, links, "fp").hint("merge").join(fps, "fp"))
     ids = groups.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    by_fp = groups.join(ids, "label").select("fp", "component_id")
-    return found.join(by_fp, "fp").select(F.col("id").alias(id_col), "fp", "component_id")
+    by_fp = groups.hint("merge").join(ids, "label").select("fp", "component_id")
+    return found.hint("merge").join(by_fp, "fp").select(F.col("id").alias(id_col), "fp", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **search) -> DataFrame:
@@ -181,5 +182,5 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     kept = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.struct(id_col).alias("_key")).distinct()
     # The join leaves the rows of an id together and in order, so numbering them moves nothing.
     copy = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
-    rows = docs.withColumn("_key", F.struct(id_col)).join(kept, "_key", "left_semi")
+    rows = docs.withColumn("_key", F.struct(id_col)).hint("merge").join(kept, "_key", "left_semi")
     return rows.withColumn("_copy", copy).where("_copy = 1").select(*[F.col(f"`{c}`") for c in docs.columns])
