@@ -92,6 +92,19 @@ def _subwords_by_word(vocabulary: pa.Array, block: int = 20_000) -> tuple[np.nda
     return np.concatenate(buckets), np.concatenate(pieces)
 
 
+def _passages_in_slices(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """Like :func:`passages`, with a slice's memory for the steps between and 4 bytes per number."""
+    firsts, owners, codes, numbers, total = [], [], [], {}, 0
+    for part in text_slices(iter([pa.record_batch([column], ["text"])]), "text"):
+        first, passage, code, vocabulary = passages(part["text"])
+        number = np.array([numbers.setdefault(w, len(numbers)) for w in vocabulary.to_pylist()], np.int32)
+        firsts.append(first + total)
+        owners.append((passage + total).astype(np.int32))
+        codes.append(number[code])
+        total += int(max(first[-1], passage[-1] if len(passage) else 0)) + 1
+    return np.concatenate(firsts), np.concatenate(owners), np.concatenate(codes), pa.array(list(numbers), pa.string())
+
+
 def fit(column: pa.Array, toxic: np.ndarray, first_passages: int = 60_000, rounds: int = 20, rate: float = 0.3) -> ToxicityModel:
     """Train vectors and softmax on labelled texts.
 
@@ -105,12 +118,12 @@ def fit(column: pa.Array, toxic: np.ndarray, first_passages: int = 60_000, round
     if len(column) == 0:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), prior)
     toxic = toxic.astype(np.int64)
-    first, passage, codes, vocabulary = passages(column)
+    first, passage, codes, vocabulary = _passages_in_slices(column)
     total = int(max(first[-1], passage[-1] if len(passage) else 0)) + 1
     text = np.searchsorted(first, np.arange(total), "right") - 1
     bucket, pieces = _subwords_by_word(vocabulary)
     at = np.cumsum(pieces) - pieces
-    starts = np.searchsorted(passage, np.arange(total + 1))
+    starts = np.searchsorted(passage, np.arange(total + 1, dtype=np.int32))
 
     random = np.random.default_rng(0)
     vectors = random.uniform(-1, 1, (BUCKETS, DIMENSIONS)).astype(np.float32) / DIMENSIONS
