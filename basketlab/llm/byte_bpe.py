@@ -3,8 +3,8 @@
 A text is split by the vocabulary's pattern.  Each word that the worker has not
 met before becomes rows of (word, position, token), one per byte.  A recursive
 query joins neighbouring tokens with the merge table and contracts every word's
-leftmost pair of lowest rank, until no pair is left to merge.  Decoding joins
-ids with the vocabulary and aggregates their bytes in order.
+leftmost pair of lowest rank, until no pair is left to merge.  Decoding looks up
+the bytes of all ids of a slice at once.
 """
 
 from __future__ import annotations
@@ -80,12 +80,6 @@ WITH RECURSIVE state(word, tokens) USING KEY (word) AS (
 SELECT tokens FROM state ORDER BY word
 """
 
-DECODE = """
-SELECT array_to_string(list(piece ORDER BY pos), '') AS bytes
-FROM tokens JOIN pieces USING (token) GROUP BY text ORDER BY text
-"""
-
-
 def read_ranks(lines: list[str]) -> dict[bytes, int]:
     """Rank of each token from lines of base64 bytes and a number."""
     return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
@@ -125,11 +119,13 @@ class ByteBpe:
         given = pa.table(dict(zip(("left_token", "right_token", "merged"), merges.T.copy())))
         self.db.register("given", given)
         self.db.execute("CREATE TABLE merges AS FROM given")
-        # One character per byte, so that a part of a character is text too.
-        given = pa.table({"token": pa.array(ranks.values(), pa.int32()), "piece": [t.decode("latin-1") for t in ranks]})
-        self.db.register("given", given)
-        self.db.execute("CREATE TABLE pieces AS FROM given")
         self.db.unregister("given")
+        # All tokens' bytes one after the other; the last entry is of no length and stands for unknown ids.
+        self.pieces = np.frombuffer(b"".join(ranks), np.uint8)
+        sizes = np.fromiter(map(len, ranks), np.int64, len(ranks))
+        order = np.fromiter(ranks.values(), np.int64, len(ranks))
+        self.piece_start, self.piece_length = np.zeros((2, order.max() + 2), np.int64)
+        self.piece_start[order], self.piece_length[order] = np.cumsum(sizes) - sizes, sizes
         self.words, self.run_ids = IdMemory(REMEMBERED), IdMemory(REMEMBERED)
         self.ranks, self._long = ranks, None
 
@@ -180,19 +176,16 @@ class ByteBpe:
         ids, lengths = self.run_ids.look_up(self.run_ids.numbers(chain.from_iterable(runs), counts.sum()))
         return ids, sums(lengths, counts)
 
-    def decode(self, ids: pa.ListArray) -> list[bytes]:
-        """Bytes of every id list; NULL for an id outside the vocabulary is not expected."""
-        lengths = np.asarray(ids.value_lengths().fill_null(0), np.int64)
-        table = pa.table(
-            {
-                "text": np.repeat(np.arange(len(ids), dtype=np.int32), lengths),
-                "pos": ragged(np.zeros(len(ids), np.int64), lengths).astype(np.int32),
-                "token": ids.flatten(),
-            }
-        )
-        self.db.register("tokens", table)
-        found = iter(self.db.execute(DECODE).fetchall())
-        return [next(found)[0].encode("latin-1") if n else b"" for n in lengths]
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """Bytes of every id list; ids outside the vocabulary have none."""
+        counts = np.asarray(ids.value_lengths().fill_null(0), np.int64)
+        unknown = len(self.piece_length) - 1
+        tokens = np.asarray(ids.flatten().fill_null(unknown), np.int64)
+        tokens = np.where((tokens >= 0) & (tokens < unknown), tokens, unknown)
+        lengths = self.piece_length[tokens]
+        found = self.pieces[ragged(self.piece_start[tokens], lengths)]
+        ends = np.concatenate([[0], np.cumsum(sums(lengths, counts))]).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends), pa.py_buffer(found)])
 
 
 def encode_texts(docs: DataFrame, ranks: list[str], pattern: str, id_col: str = "doc_id", text_col: str = "text", with_bytes: bool = False) -> DataFrame:
@@ -210,7 +203,7 @@ def encode_texts(docs: DataFrame, ranks: list[str], pattern: str, id_col: str =
             ids, lengths = coder.encode(texts(part, "text").to_pylist())
             ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))
-            decoded = [pa.array(coder.decode(lists), pa.binary())] if with_bytes else []
+            decoded = [coder.decode(lists)] if with_bytes else []
             yield pa.record_batch([part["id"], lists, *decoded], ["id", "ids", "bytes"][: 2 + with_bytes])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -229,7 +222,7 @@ def decode_ids(tokens: DataFrame, ranks: list[str], pattern: str, ids_col: str =
             starts = np.flatnonzero(np.diff(part, prepend=-1))
             for start, end in zip(starts, [*starts[1:], len(sizes)]):
                 rows = batch.slice(start, end - start)
-                yield rows.append_column(bytes_col, pa.array(coder.decode(rows[ids_col]), pa.binary()))
+                yield rows.append_column(bytes_col, coder.decode(rows[ids_col]))
 
     kept = tokens.drop(bytes_col)
     from pyspark.sql.types import BinaryType, StructType
