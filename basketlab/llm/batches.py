@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -86,6 +87,16 @@ class IdMemory:
     def numbers(self, strings: Iterable[str], count: int) -> np.ndarray:
         return np.fromiter(map(self.number.__getitem__, strings), np.int64, count)
 
+    def learnt_numbers(self, strings: list[str], learn: Callable[[list[str]], None]) -> np.ndarray:
+        """Numbers of distinct strings, each looked for once; ``learn`` has to :meth:`add` those not known."""
+        if len(self.number) > self.most:
+            self._forget_half()
+        found = np.fromiter(map(self.number.get, strings, repeat(-1)), np.int64, len(strings))
+        new = np.flatnonzero(found < 0)
+        found[new] = np.arange(len(self.number), len(self.number) + len(new))
+        learn([strings[i] for i in new.tolist()])
+        return found
+
     def look_up(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all numbered strings one after the other, and how many each has."""
         self.uses += np.bincount(numbers, minlength=len(self.uses))

@@ -65,23 +65,20 @@ class WordTokenizer:
         return cls._shared[definition]
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words together and tell their tokens apart by position."""
+        """Encode new words, many in one call; the encoding tells which word each token comes from."""
         ids, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
         for block in range(0, len(words), 2000):
             some = words[block : block + 2000]
-            begins = np.cumsum([0, *(len(w) + 1 for w in some)])
-            encoded = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
-            owner = np.searchsorted(begins, np.array([a for a, _ in encoded.offsets], np.int64), "right") - 1
+            encoded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoded.ids, np.int32))
-            counts.append(np.bincount(owner, minlength=len(some)))
+            counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
         self.memory.add(words, np.concatenate(ids), np.concatenate(counts))
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, and how many each text has."""
         counts, codes, vocabulary = word_codes(pc.ascii_split_whitespace(column))
-        words = vocabulary.to_pylist()
-        self._learn(self.memory.missing(words))
-        ids, lengths = self.memory.look_up(self.memory.numbers(words, len(words))[codes])
+        words = vocabulary.to_numpy(zero_copy_only=False).tolist()
+        ids, lengths = self.memory.look_up(self.memory.learnt_numbers(words, self._learn)[codes])
         return ids, sums(lengths, counts)
 
 
@@ -145,7 +142,8 @@ def pack(pieces: Iterator[Piece], limits: Limits, cut: bool = True, waiting: int
         left, sequence = most.copy(), []
         while held:
             need = demands[: len(held)]
-            score = np.where((need <= left).all(1), need @ (left / most**2), -1.0)
+            fits = (need[:, 0] <= left[0]) & (need[:, 1] <= left[1]) & (need[:, 2] <= left[2])
+            score = np.where(fits, need @ (left / most**2), -1.0)
             best = int(score.argmax())
             if score[best] < 0:
                 gap = int(min(left[0], left[2]))
