@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -38,6 +39,35 @@ def test_equal_customers_get_equal_scores_and_few_products_end_the_list(spark):
     assert abs(found[1, "c"] - found[2, "c"]) < 1e-5
 
 
+def test_recommendations_need_only_the_best_new_products_of_each_block(spark, monkeypatch):
+    rows = [(c, f"p{p:02}", 1 + (c * p) % 3) for c in range(9) for p in range(20) if (c + p * p) % 5 < 2 or c == 8 and p > 1]
+    known = spark.createDataFrame(rows, "customer_id bigint, stock_code string, invoices bigint")
+    whole = {(r["customer_id"], r["rank"]): r for r in tastes.recommend_products(known, 4).collect()}
+    score_blocks = tastes._score_blocks
+
+    def counted(count):
+        def run(batches):
+            for batch in score_blocks(count)(batches):
+                assert max(Counter(batch["user"].to_pylist()).values(), default=0) <= count
+                yield batch
+
+        return run
+
+    monkeypatch.setattr(tastes, "_score_blocks", counted)
+    monkeypatch.setattr(tastes, "CUSTOMER_BLOCK", 2)
+    monkeypatch.setattr(tastes, "PRODUCT_BLOCK", 3)
+    parts = {(r["customer_id"], r["rank"]): r for r in tastes.recommend_products(known, 4).collect()}
+    assert set(parts) == set(whole) == {(c, r) for c in {r[0] for r in rows} - {8} for r in range(1, 5)} | {(8, 1), (8, 2)}
+    assert all(abs(parts[k]["score"] - whole[k]["score"]) < 1e-5 for k in whole)
+    assert not {(r["customer_id"], r["stock_code"]) for r in parts.values()} & {r[:2] for r in rows}
+
+
+def test_best_sellers_skip_what_a_customer_has(spark):
+    rows = [(1, "a", 3), (1, "c", 1), (2, "b", 3), (3, "c", 1), (3, "a", 1), (3, "b", 1), (3, "d", 1)]
+    got = tastes.best_sellers(spark.createDataFrame(rows, "customer_id bigint, stock_code string, invoices bigint"), 2).collect()
+    assert {tuple(r) for r in got} == {(1, 1, "b", 4), (1, 2, "d", 1), (2, 1, "a", 4), (2, 2, "c", 2)}
+
+
 def test_no_customers_give_no_recommendations(spark):
     empty = spark.createDataFrame([], "customer_id bigint, stock_code string, invoices bigint")
     assert tastes.recommend_products(empty).count() == 0
